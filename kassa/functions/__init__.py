@@ -8,13 +8,13 @@ from kassa.functions.dates import (
     dmy_date, hour_start, month_text, order_time, utc_date, utc_hour, weekday_name,
 )
 from kassa.functions.json import (
-    decode_payload, encode_json, json_fields, json_integer, json_is_object, json_iso_date,
+    decode_payload, encode_json, json_amount, json_fields, json_integer, json_is_object, json_iso_date,
     json_kind, json_number, json_string, json_text,
 )
 
 __all__ = [
     "clean_text", "norm_label", "customer_key", "integer_value", "line_total", "plain_decimal",
     "dmy_date", "hour_start", "month_text", "order_time", "utc_date", "utc_hour", "weekday_name",
-    "decode_payload", "encode_json", "json_fields", "json_integer", "json_is_object",
+    "decode_payload", "encode_json", "json_amount", "json_fields", "json_integer", "json_is_object",
     "json_iso_date", "json_kind", "json_number", "json_string", "json_text",
 ]

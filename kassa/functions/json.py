@@ -96,3 +96,14 @@ def encode_json(df: DataFrame, columns: list[str] | None = None) -> Column:
         else:
             parts.append(F.col(c))
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+
+
+def json_amount(v: Column, precision: int = 18, scale: int = 2) -> Column:
+    """A money amount: a JSON number, or a string that reads as a plain decimal
+    after trimming; anything else is null."""
+    from kassa.functions.numbers import plain_decimal
+
+    kind = json_kind(v)
+    return F.when(kind == "STRING", plain_decimal(v.cast("string"), precision, scale)).otherwise(
+        json_number(v, precision, scale)
+    )
