@@ -71,3 +71,29 @@ def equal_height_scores(df: DataFrame, measure: Column, tie_break: Column, name:
     return ranked.withColumn(
         name, (F.lit(1) + F.floor(F.lit(buckets) * (F.col("_rank") - 1) / F.lit(max(n, 1)))).cast("int")
     ).drop("_rank")
+
+
+def with_running_max(
+    df: DataFrame, order_by: list[Column], value: str, name: str, partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows strictly before this one
+    in ``order_by`` order (null for the first row).
+
+    Range partitions are scanned with a window per partition (each holds about
+    1/n of the rows), and the maxima of earlier partitions are carried in via
+    a table with one row per partition.
+    """
+    n = _partitions(df, partitions)
+    ordered = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id())
+    ordered = cut_lineage(ordered)
+    local = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    maxima = ordered.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    carried = maxima.select(
+        "_pid", F.max("_pmax").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
+    )
+    return (
+        ordered.withColumn("_local", F.max(value).over(local))
+        .join(F.broadcast(carried), "_pid")
+        .withColumn(name, F.greatest("_carry", "_local"))
+        .drop("_pid", "_local", "_carry")
+    )

@@ -281,3 +281,34 @@ def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return order_sessions(read_topic_table(spark, tables_dir, "order_topic"))
 
+
+
+# ------------------------------------------------------------ late data
+
+def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 3600) -> DataFrame:
+    """Order messages an hourly event-time aggregation with a short lateness
+    allowance drops, replayed message by message in arrival order.
+
+    The watermark a message meets is the latest creation time among messages
+    that arrived before it, minus ``allowance_s``; a message whose hour
+    window ends at or before that watermark is dropped from the windows.
+    Streaming Spark advances the watermark per micro-batch, so this is the
+    strictest (one message per batch) reading of the same rule.
+    """
+    from kassa.operators.ranking import with_running_max
+    from kassa.sources import read_topic_table
+
+    j = json_fields(F.col("value").cast("string"), ["order_id", "created_at"])
+    m = read_topic_table(spark, tables_dir, "order_topic").select("partition", "offset", "timestamp", j.alias("j")).select(
+        "partition", "offset", "timestamp", json_text(F.col("j.order_id")).alias("order_id"),
+        order_time(json_text(F.col("j.created_at"))).alias("event_time"),
+    ).where(F.col("event_time").isNotNull())
+    seen = with_running_max(
+        m, [F.col("timestamp"), F.col("partition"), F.col("offset")], "event_time", "max_seen"
+    )
+    window_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 3600) + 1) * 3600)
+    watermark = F.col("max_seen") - F.make_dt_interval(secs=F.lit(allowance_s))
+    return seen.select(
+        "partition", "offset", "timestamp", "order_id", "event_time",
+        watermark.alias("watermark"), window_end.alias("window_end"),
+    ).where(F.col("window_end") <= F.col("watermark"))
