@@ -93,8 +93,8 @@ def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("receipts"), _money_sum().alias("revenue")
     )
     # At most seven rows: a window over all of them is tiny.
-    total = F.sum("revenue").over(Window.partitionBy())
-    return per_day.withColumn("share", (F.col("revenue") / total).cast("double"))
+    total = F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())
+    return per_day.withColumn("share", F.col("revenue").cast("double") / total)
 
 
 def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = filled.join(prev, "m", "left")
     return out.select(
         month_text("m").alias("month"), "revenue", "prev_revenue",
-        F.when(F.col("prev_revenue") != 0, (F.col("revenue") / F.col("prev_revenue") - 1).cast("double")).alias("growth"),
+        F.when(F.col("prev_revenue") != 0, F.col("revenue").cast("double") / F.col("prev_revenue").cast("double") - 1).alias("growth"),
     )
 
 
@@ -171,7 +171,7 @@ def age_band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         _money_sum().alias("revenue"), F.count("revenue").alias("_paid"),
     ).select(
         "age_band", "customers", "receipts", "revenue",
-        (F.col("revenue") / F.col("_paid")).cast("double").alias("avg_receipt"),
+        (F.col("revenue").cast("double") / F.col("_paid")).alias("avg_receipt"),
     )
 
 
@@ -246,7 +246,9 @@ def mall_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = with_receipt_measures(receipts(spark, tables_dir, ["shopping_mall", "price", "quantity"]))
     per = r.groupBy("mall").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
     # One row per mall.
-    return per.withColumn("share", (F.col("revenue") / F.sum("revenue").over(Window.partitionBy())).cast("double"))
+    return per.withColumn(
+        "share", F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())
+    )
 
 
 def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

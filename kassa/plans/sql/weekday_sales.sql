@@ -1,0 +1,4 @@
+-- weekday_sales: reference answer in DuckDB SQL over the raw tables
+SELECT day_of_week, receipts, revenue, CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER () AS share FROM (
+SELECT dayname(sale_date) AS day_of_week, count(*) AS receipts, CAST(sum(rev) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT (CASE WHEN regexp_full_match(trim(invoice_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trim(invoice_date), '%d/%m/%Y') AS DATE) END) AS sale_date, (CAST(price AS DECIMAL(18,2)) * quantity) AS rev FROM (SELECT DISTINCT ON (invoice_no) * FROM shopping_rows)) WHERE sale_date IS NOT NULL GROUP BY ALL)
