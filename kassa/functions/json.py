@@ -10,6 +10,8 @@ token parses as a double NaN, a JSON ``null`` as VOID, an absent key as null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +40,9 @@ def json_fields(text: Column | str, fields: list[str]) -> Column:
     return F.from_json(c, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def json_is_object(parsed: Column) -> Column:
+def json_is_object(parsed: Column | str) -> Column:
     """True when the payload parsed as a JSON object."""
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
@@ -53,13 +56,30 @@ def _is_nan(v: Column, kind: Column) -> Column:
     return (kind == "DOUBLE") & F.isnan(F.try_variant_get(v, "$", "double"))
 
 
-def json_text(v: Column) -> Column:
+NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+
+
+def number_as_written(raw: Column, key: str) -> Column:
+    """The text of the JSON number stored under ``key`` in a flat object, exactly
+    as written in the payload (``198.0`` stays ``198.0``); empty if not found."""
+    return F.regexp_extract(raw, '"' + re.escape(key) + r'"\s*:\s*' + NUMBER_TOKEN, 1)
+
+
+def json_text(v: Column, raw: Column | None = None, key: str | None = None) -> Column:
     """Any JSON value as text: strings as sent, numbers as written, booleans
-    as ``true``/``false``; null, a bare NaN and absence give null."""
+    as ``true``/``false``; null, a bare NaN and absence give null.
+
+    Numbers are read back from the payload text ``raw`` under ``key`` when
+    given, so their digits are exactly those sent; otherwise they are the
+    shortest decimal form of the value.
+    """
     kind = json_kind(v)
-    return F.when(kind.isNull() | (kind == "VOID") | _is_nan(v, kind), F.lit(None)).otherwise(
-        v.cast("string")
-    )
+    text = v.cast("string")
+    if raw is not None and key is not None:
+        written = number_as_written(raw, key)
+        numeric = kind.isin(INTEGER_KINDS) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+        text = F.when(numeric & (written != ""), written).otherwise(text)
+    return F.when(kind.isNull() | (kind == "VOID") | _is_nan(v, kind), F.lit(None)).otherwise(text)
 
 
 def json_string(v: Column) -> Column:

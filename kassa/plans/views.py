@@ -100,13 +100,12 @@ def parsed_order_messages(topic: DataFrame, fields: list[str] | None = None) ->
     """
     fields = fields or ORDER_FIELDS
     parsed = topic.select(
-        "partition", "offset", "timestamp",
-        json_fields(F.col("value").cast("string"), fields).alias("j"),
-    )
+        "partition", "offset", "timestamp", F.col("value").cast("string").alias("_raw"),
+    ).withColumn("j", json_fields(F.col("_raw"), fields))
     return parsed.select(
         "partition", "offset", "timestamp",
         json_is_object(F.col("j")).alias("is_object"),
-        *[json_text(F.col("j")[f]).alias(f) for f in fields],
+        *[json_text(F.col("j")[f], F.col("_raw"), f).alias(f) for f in fields],
     )
 
 
