@@ -34,3 +34,10 @@ def repeated_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("source").alias("sources"), F.countDistinct("state").alias("states"),
         F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created"),
     ).where(F.col("rows") > 1)
+
+
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = [
+    "customer_dimension_latest",
+    "repeated_customer_ids",
+]

@@ -169,3 +169,13 @@ def publish_order_dataset(spark: SparkSession, tables_dir: str, topic_path: str
     if topic_path:
         write_topic_files(msgs, topic_path, "orders")
     return msgs
+
+
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = [
+    "prepare_shopping_dataset",
+    "shopping_fact_backfill",
+    "shopping_row_validation",
+    "publish_shopping_dataset",
+    "publish_order_dataset",
+]

@@ -118,3 +118,11 @@ def product_affinity_pairs(spark: SparkSession, tables_dir: str, share: float =
         F.col("baskets").cast("long").alias("pair_baskets"), conf.alias("confidence"),
         (conf / (F.col("n_cons") / F.lit(c))).alias("lift"),
     )
+
+
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = [
+    "heavy_hitter_products",
+    "frequent_product_sets",
+    "product_affinity_pairs",
+]

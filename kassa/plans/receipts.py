@@ -314,3 +314,34 @@ def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str, acc
     return rows.groupBy("category").agg(F.count(F.lit(1)).alias("count"), q.alias("q")).select(
         "category", "count", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])]
     )
+
+
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = [
+    "count_duplicate_rows",
+    "count_nulls",
+    "profile_columns",
+    "describe_numeric",
+    "describe_dates",
+    "invalid_invoice_dates",
+    "earliest_receipts",
+    "daily_sales_by_mall",
+    "weekday_sales",
+    "monthly_sales_trend",
+    "cumulative_sales_by_date",
+    "rolling_7day_mall_sales",
+    "category_sales_by_gender",
+    "age_band_sales",
+    "payment_mix_by_mall",
+    "customer_spend_summary",
+    "top_customers_by_spend",
+    "top_categories_per_mall",
+    "mall_category_rollup",
+    "category_payment_pivot",
+    "mall_sales_share",
+    "repeat_customer_rate",
+    "price_outliers_by_category",
+    "duplicate_invoice_report",
+    "approx_distinct_customers_by_mall_day",
+    "approx_price_quantiles_by_category",
+]

@@ -312,3 +312,18 @@ def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 36
         "partition", "offset", "timestamp", "order_id", "event_time",
         watermark.alias("watermark"), window_end.alias("window_end"),
     ).where(F.col("window_end") <= F.col("watermark"))
+
+
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = [
+    "shopping_ingest",
+    "order_archive",
+    "order_message_landing",
+    "enriched_order_stream",
+    "hourly_order_totals_stream",
+    "sliding_mall_sales_stream",
+    "shopping_stream_dedup",
+    "order_stream_dedup",
+    "customer_order_sessions",
+    "late_order_drops",
+]
