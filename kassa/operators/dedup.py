@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables whose rows equal in the key are copies.
 
-    Planned as a hash aggregate with a partial (map-side) step, so copies are
-    dropped before the shuffle.
+    Because copies agree in every column, a plain ``distinct`` over the key and
+    the projected columns keeps exactly one row per key.  It plans as a hash
+    aggregate with a map-side step (copies are dropped before the shuffle), and
+    filters on the kept columns are pushed below it, unlike ``dropDuplicates``
+    on the key alone, which needs a sort-based ``first()`` per column.
     """
     keys = [key] if isinstance(key, str) else key
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()
 
 
 def pick_by_key(
