@@ -127,3 +127,77 @@ def json_amount(v: Column, precision: int = 18, scale: int = 2) -> Column:
     return F.when(kind == "STRING", plain_decimal(v.cast("string"), precision, scale)).otherwise(
         json_number(v, precision, scale)
     )
+
+
+def _token_is_string(raw: Column, key: str) -> Column:
+    return raw.rlike('"' + re.escape(key) + r'"\s*:\s*"')
+
+
+def text_fields(raw: Column, fields: list[str]) -> Column:
+    """Parse JSON text into ``struct<field: string, ..., _corrupt: string>``.
+
+    Strings come back as sent and other values as JSON text; numbers in the
+    normalised form of the JSON reader.  Cheaper than VARIANT fields when
+    only text is needed; see ``field_text`` for the exact reading.
+    """
+    schema = T.StructType(
+        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
+    )
+    return F.from_json(raw, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def field_text(parsed: Column, raw: Column, key: str) -> Column:
+    """A field of ``text_fields`` as the text that was sent.
+
+    The reader renders a bare ``NaN`` as ``"NaN"`` (quoted) and decimal
+    numbers in normal form (``39.70`` as ``39.7``).  Only values that look
+    like that are checked against the payload: a bare NaN becomes null and a
+    decimal number takes its digits from the payload.
+    """
+    text = parsed[key]
+    looks_decimal = text.rlike(r"^-?[0-9]") & (text.contains(".") | text.contains("E"))
+    bare_nan = raw.rlike('"' + re.escape(key) + r'"\s*:\s*NaN')
+    return (
+        F.when(text == '"NaN"', F.when(bare_nan, F.lit(None)).otherwise(text))
+        .when(looks_decimal, F.coalesce(F.nullif(number_as_written(raw, key), F.lit("")), text))
+        .otherwise(text)
+    )
+
+
+def field_string(parsed: Column, raw: Column, key: str) -> Column:
+    """A field of ``text_fields`` if it was sent as a JSON string, else null.
+
+    Text that could have come from another JSON type (a number, true/false,
+    an object or array, a bare NaN) is confirmed against the payload.
+    """
+    text = parsed[key]
+    ambiguous = text.rlike(r'^(-?[0-9]|true$|false$|[\[{"])')
+    return F.when(ambiguous, F.when(_token_is_string(raw, key), text)).otherwise(text)
+
+
+def typed_fields(raw: Column, kinds: dict[str, str]) -> Column:
+    """Parse JSON text with Spark types by field kind: ``string`` as text,
+    ``integer`` as int (JSON integers only), ``number`` as double (JSON
+    numbers; quoted NaN/Infinity strings are accepted by the reader and must
+    be cleared by the caller), ``iso_date`` as text."""
+    types = {"string": T.StringType(), "iso_date": T.StringType(), "integer": T.IntegerType(), "number": T.DoubleType()}
+    schema = T.StructType(
+        [T.StructField(f, types[k]) for f, k in kinds.items()] + [T.StructField(CORRUPT, T.StringType())]
+    )
+    return F.from_json(raw, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def field_amount(parsed: Column, raw: Column, key: str, precision: int = 18, scale: int = 2) -> Column:
+    """A money amount from a field of ``text_fields``: a JSON number, or a
+    string that reads as a plain decimal after trimming; else null.
+
+    The reader writes large or tiny numbers in exponent form; such text
+    counts only when the payload holds a number there, not a string.
+    """
+    from kassa.functions.numbers import plain_decimal
+
+    text = parsed[key]
+    exponent = text.rlike(r"^-?[0-9](\.[0-9]+)?E-?[0-9]+$")
+    return F.when(
+        exponent, F.when(~_token_is_string(raw, key), text.try_cast(f"decimal({precision},{scale})"))
+    ).otherwise(plain_decimal(text, precision, scale))

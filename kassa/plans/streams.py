@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.config import run_folder
-from kassa.functions import (
-    customer_key, json_amount, json_fields, json_text, norm_label, order_time, utc_date,
-)
+from kassa.functions import customer_key, norm_label, order_time, utc_date
+from kassa.functions.json import field_amount, field_text, text_fields
 from kassa.plans.sales import join_customers
 from kassa.plans.views import customer_rows, enrich_receipts, parsed_order_messages, parsed_shopping_messages
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS
@@ -166,9 +165,10 @@ def enriched_order_stream(spark: SparkSession, tables_dir: str, trigger: str | N
 
 def hourly_order_totals(messages: DataFrame, allowance: str = "21 days") -> DataFrame:
     """Streaming order count and revenue per hour of order creation."""
-    j = json_fields(F.col("value").cast("string"), ["created_at", "total"])
-    m = messages.select(j.alias("j")).select(
-        order_time(json_text(F.col("j.created_at"))).alias("event_time"), json_amount(F.col("j.total")).alias("amount"),
+    raw = F.col("value").cast("string")
+    m = messages.select(raw.alias("_raw"), text_fields(raw, ["created_at", "total"]).alias("j")).select(
+        order_time(field_text(F.col("j"), F.col("_raw"), "created_at")).alias("event_time"),
+        field_amount(F.col("j"), F.col("_raw"), "total").alias("amount"),
     ).where(F.col("event_time").isNotNull())
     agg = m.withWatermark("event_time", allowance).groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
@@ -255,11 +255,12 @@ def order_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None
 
 def order_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions of each customer's orders: events closer than ``gap`` chain together."""
-    j = json_fields(F.col("value").cast("string"), ["customer_id", "created_at", "total"])
-    m = messages.select(j.alias("j")).select(
-        customer_key(json_text(F.col("j.customer_id"))).alias("customer_key"),
-        order_time(json_text(F.col("j.created_at"))).alias("event_time"),
-        json_amount(F.col("j.total")).alias("amount"),
+    raw = F.col("value").cast("string")
+    j, r = F.col("j"), F.col("_raw")
+    m = messages.select(raw.alias("_raw"), text_fields(raw, ["customer_id", "created_at", "total"]).alias("j")).select(
+        customer_key(field_text(j, r, "customer_id")).alias("customer_key"),
+        order_time(field_text(j, r, "created_at")).alias("event_time"),
+        field_amount(j, r, "total").alias("amount"),
     ).where(F.col("customer_key").isNotNull() & F.col("event_time").isNotNull())
     s = m.groupBy("customer_key", F.session_window("event_time", gap)).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
@@ -298,10 +299,13 @@ def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 36
     from kassa.operators.ranking import with_running_max
     from kassa.sources import read_topic_table
 
-    j = json_fields(F.col("value").cast("string"), ["order_id", "created_at"])
-    m = read_topic_table(spark, tables_dir, "order_topic").select("partition", "offset", "timestamp", j.alias("j")).select(
-        "partition", "offset", "timestamp", json_text(F.col("j.order_id")).alias("order_id"),
-        order_time(json_text(F.col("j.created_at"))).alias("event_time"),
+    raw = F.col("value").cast("string")
+    j, r = F.col("j"), F.col("_raw")
+    m = read_topic_table(spark, tables_dir, "order_topic").select(
+        "partition", "offset", "timestamp", raw.alias("_raw"), text_fields(raw, ["order_id", "created_at"]).alias("j")
+    ).select(
+        "partition", "offset", "timestamp", field_text(j, r, "order_id").alias("order_id"),
+        order_time(field_text(j, r, "created_at")).alias("event_time"),
     ).where(F.col("event_time").isNotNull())
     seen = with_running_max(
         m, [F.col("timestamp"), F.col("partition"), F.col("offset")], "event_time", "max_seen"

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.functions import (
-    customer_key, dmy_date, json_fields, json_integer, json_is_object, json_iso_date, json_number,
-    json_string, json_text, line_total, norm_label, order_time, plain_decimal,
-)
+from kassa.functions import customer_key, dmy_date, json_is_object, line_total, norm_label, order_time, plain_decimal
+from kassa.functions.dates import iso_date
+from kassa.functions.json import field_string, field_text, text_fields, typed_fields
 from kassa.operators.dedup import distinct_by_key, pick_by_key
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS, SHOPPING_KINDS
 from kassa.sources import read_table, read_topic_table
@@ -101,11 +100,11 @@ def parsed_order_messages(topic: DataFrame, fields: list[str] | None = None) ->
     fields = fields or ORDER_FIELDS
     parsed = topic.select(
         "partition", "offset", "timestamp", F.col("value").cast("string").alias("_raw"),
-    ).withColumn("j", json_fields(F.col("_raw"), fields))
+    ).withColumn("j", text_fields(F.col("_raw"), fields))
     return parsed.select(
         "partition", "offset", "timestamp",
         json_is_object(F.col("j")).alias("is_object"),
-        *[json_text(F.col("j")[f], F.col("_raw"), f).alias(f) for f in fields],
+        *[field_text(F.col("j"), F.col("_raw"), f).alias(f) for f in fields],
     )
 
 
@@ -116,16 +115,25 @@ def parsed_shopping_messages(topic: DataFrame) -> DataFrame:
     the other fields of the message are kept.  ``price`` is rounded to cents.
     """
     parsed = topic.select(
-        "partition", "offset", "timestamp",
-        json_fields(F.col("value").cast("string"), SHOPPING_FIELDS).alias("j"),
-    )
-    readers = {
-        "string": json_string, "integer": json_integer, "number": json_number, "iso_date": json_iso_date,
-    }
+        "partition", "offset", "timestamp", F.col("value").cast("string").alias("_raw"),
+    ).withColumn("j", typed_fields(F.col("_raw"), SHOPPING_KINDS))
+    j, raw = F.col("j"), F.col("_raw")
+
+    def read(f: str):
+        kind = SHOPPING_KINDS[f]
+        if kind == "integer":
+            return j[f]
+        if kind == "number":
+            x = j[f]
+            return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x).cast("decimal(18,2)")
+        if kind == "iso_date":
+            return iso_date(field_string(j, raw, f))
+        return field_string(j, raw, f)
+
     return parsed.select(
         "partition", "offset", "timestamp",
-        json_is_object(F.col("j")).alias("is_object"),
-        *[readers[SHOPPING_KINDS[f]](F.col("j")[f]).alias(f) for f in SHOPPING_FIELDS],
+        json_is_object(j).alias("is_object"),
+        *[read(f).alias(f) for f in SHOPPING_FIELDS],
     )
 
 
