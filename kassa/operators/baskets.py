@@ -13,11 +13,18 @@ all frequent (Apriori pruning).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Spark tasks; ship them by value so that
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH_CELLS = 20_000_000
 
 
