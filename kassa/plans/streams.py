@@ -143,7 +143,7 @@ def start_enriched_orders(messages: DataFrame, customers: DataFrame, path: str,
     ).where(F.col("customer_key").isNotNull())
     from kassa.functions import plain_decimal
 
-    joined = join_customers(keyed, customers.select("id", "source", "state")).select(
+    joined = join_customers(keyed, customers.select("id", "source", "state"), streaming=True).select(
         "partition", "offset", "order_id", "customer_key", "source", "state", plain_decimal("total").alias("amount")
     )
     w = joined.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -271,16 +271,38 @@ def order_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     )
 
 
-def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _order_events(messages: DataFrame) -> DataFrame:
+    raw = F.col("value").cast("string")
+    j, r = F.col("j"), F.col("_raw")
+    return messages.select(
+        "partition", "offset", raw.alias("_raw"), text_fields(raw, ["customer_id", "created_at", "total"]).alias("j")
+    ).select(
+        "partition", "offset",
+        customer_key(field_text(j, r, "customer_id")).alias("customer_key"),
+        order_time(field_text(j, r, "created_at")).alias("event_time"),
+        field_amount(j, r, "total").alias("amount"),
+    ).where(F.col("customer_key").isNotNull() & F.col("event_time").isNotNull())
+
+
+def customer_order_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Order sessions per customer over the whole order log.
 
-    The same ``order_sessions`` plan runs on a stream with a watermark (append
-    mode emits each session once it can no longer grow); over the staged log
-    it runs as a batch so that sessions still open at the end are included.
+    ``order_sessions`` is the streaming plan (session windows with a
+    watermark; append mode emits a session once it can no longer grow).  Over
+    the staged log the sessions are cut with ``session_starts``, which keeps
+    a customer with a large share of the orders spread over many tasks and
+    includes the sessions still open at the end of the log.
     """
+    from kassa.operators.sessions import session_starts
     from kassa.sources import read_topic_table
 
-    return order_sessions(read_topic_table(spark, tables_dir, "order_topic"))
+    events = _order_events(read_topic_table(spark, tables_dir, "order_topic"))
+    tagged = session_starts(events, "customer_key", "event_time", gap_seconds, tie=["partition", "offset"])
+    return tagged.groupBy("session").agg(
+        F.first("customer_key").alias("customer_key"), F.min("event_time").alias("session_start"),
+        (F.max("event_time") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue"),
+    ).drop("session")
 
 
 

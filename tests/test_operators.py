@@ -92,3 +92,34 @@ def test_pair_and_triple_counts_match_brute_force(spark):
         n = sum(1 for s in baskets.values() if {a, b, cc} <= {idx[x] for x in s})
         assert tri.get(t, 0) == n
     assert c == len(baskets)
+
+
+def test_salted_dimension_join_equals_plain_join(spark):
+    from kassa.operators.joins import dimension_join
+
+    # Made-up facts for the test: key 1 is hot, key 9 has no dimension row, key 2 has two.
+    facts = spark.createDataFrame([(i, 1 if i % 3 else 2 + (i % 2) * 7) for i in range(300)], "partition long, k long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "id long, v string")
+    plain = sorted(tuple(r) for r in facts.join(dim, facts["k"] == dim["id"]).select("partition", "v").collect())
+    salted = dimension_join(facts, dim, "k", "id", salt_buckets=5, salt_from=["partition"])
+    assert sorted(tuple(r) for r in salted.select("partition", "v").collect()) == plain
+    assert "_salt" not in salted.columns
+
+
+def test_sessions_with_a_hot_key_cross_partitions(spark):
+    import datetime as dt
+
+    from kassa.operators.sessions import session_starts
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, base + dt.timedelta(minutes=10 * i), i) for i in range(400)]  # one long session
+    rows += [(1, base + dt.timedelta(days=3, minutes=45 * i), 1000 + i) for i in range(5)]  # five separate ones
+    rows += [(2, base + dt.timedelta(minutes=m), 2000 + m) for m in (0, 29, 60)]
+    df = spark.createDataFrame(rows, "k long, t timestamp, o long")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        tagged = session_starts(df, "k", "t", 1800, tie=["o"])
+        sizes = sorted(r["n"] for r in tagged.groupBy("session").agg(F.count(F.lit(1)).alias("n")).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert sizes == sorted([400, 1, 1, 1, 1, 1, 2, 1])
