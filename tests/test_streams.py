@@ -259,3 +259,42 @@ def test_landing_survives_restarts_without_duplicates(spark, tmp_folder):
     streams.start_order_landing(read_topic_files(spark, inbox, "m*.parquet"), landed, ckpt)
     rows = sorted((r["offset"], r["value"], str(r["arrival_date"])) for r in spark.read.parquet(landed).collect())
     assert rows == [(0, "{}", "2024-01-01"), (1, None, "2024-01-02"), (2, "[1]", "2024-01-01")]
+
+
+def _shopping_msgs(tables):
+    from test_messages import _shopping_fields
+
+    for r in B.read(f"{tables}/shopping_topic.parquet"):
+        yield r, dict(zip(B.SHOPPING_FIELDS, _shopping_fields(B.parse(r["value"]))))
+
+
+def test_sliding_mall_sales_matches_reference(spark, tables):
+    groups = {}
+    for r, f in _shopping_msgs(tables):
+        ts = _utc(r["timestamp"])
+        mall = (f["shopping_mall"] or "").strip(" \t\n\r\f\v").lower() or None
+        rev = f["price"] * f["quantity"] if f["price"] is not None and f["quantity"] is not None else None
+        q = ts.replace(minute=ts.minute - ts.minute % 15, second=0, microsecond=0)
+        for k in range(4):
+            start = q - dt.timedelta(minutes=15 * k)
+            n, total = groups.get((start, mall), (0, None))
+            groups[(start, mall)] = (n + 1, total if rev is None else (total or Decimal(0)) + rev)
+    want = {k: (k[0] + dt.timedelta(hours=1), n, t) for k, (n, t) in groups.items()}
+    got = {(_utc(r["window_start"]), r["mall"]): (_utc(r["window_end"]), r["messages"], r["revenue"])
+           for r in streams.sliding_mall_sales_stream(spark, tables).collect()}
+    assert got == want
+
+
+def test_shopping_stream_dedup_matches_reference(spark, tables):
+    first = {}
+    for r, f in _shopping_msgs(tables):
+        if f["invoice_no"] is None:
+            continue
+        order = (_utc(r["timestamp"]), r["partition"], r["offset"])
+        if f["invoice_no"] not in first or order < first[f["invoice_no"]][0]:
+            first[f["invoice_no"]] = (order, (r["partition"], r["offset"], f["customer_id"], f["quantity"], f["price"],
+                                              f["invoice_date"], f["shopping_mall"]))
+    want = {k: v[1] for k, v in first.items()}
+    cols = ["partition", "offset", "customer_id", "quantity", "price", "invoice_date", "shopping_mall"]
+    got = {r["invoice_no"]: tuple(r[c] for c in cols) for r in streams.shopping_stream_dedup(spark, tables).collect()}
+    assert got == want
