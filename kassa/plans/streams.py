@@ -306,6 +306,38 @@ def customer_order_sessions(spark: SparkSession, tables_dir: str, gap_seconds: i
 
 
 
+# ------------------------------------------------------------ running mall sales
+
+def running_mall_sales(messages: DataFrame) -> DataFrame:
+    """Streaming running receipts and revenue per normalised mall (state per mall, never expires)."""
+    parsed = parsed_shopping_messages(messages)
+    m = parsed.select(norm_label("shopping_mall").alias("mall"), (F.col("price") * F.col("quantity")).alias("revenue"))
+    return m.groupBy("mall").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+    )
+
+
+def start_mall_sales_stream(messages: DataFrame, changelog_path: str, checkpoint: str, trigger: str | None = None, processed_at: str | None = None):
+    """Each trigger appends the running totals of the malls it touched,
+    stamped with ``processed_at`` and ``batch_id``, to a changelog."""
+    from kassa.sinks import stamp_processed_at
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(stamp_processed_at(batch, processed_at), changelog_path, batch_id)
+
+    return run_micro_batches(running_mall_sales(messages), write, checkpoint, trigger=trigger)
+
+
+def mall_running_sales(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
+    """Running receipts and revenue per mall over the shopping stream, as the
+    last changelog row per mall after the stream (re-sent messages count)."""
+    folder = run_folder(spark, "mall_running_sales")
+    start_mall_sales_stream(_shopping_stream(spark, tables_dir), f"{folder}/changelog", f"{folder}/checkpoint", trigger)
+    log = spark.read.parquet(f"{folder}/changelog")
+    latest = log.groupBy("mall").agg(F.max_by(F.struct("receipts", "revenue", "batch_id"), F.col("batch_id")).alias("r"))
+    return latest.select("mall", "r.receipts", "r.revenue", F.col("r.batch_id").alias("last_batch_id"))
+
+
 # ------------------------------------------------------------ late data
 
 def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 3600) -> DataFrame:
@@ -342,6 +374,7 @@ def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 36
 
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = [
+    "mall_running_sales",
     "shopping_ingest",
     "order_archive",
     "order_message_landing",

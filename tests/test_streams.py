@@ -298,3 +298,14 @@ def test_shopping_stream_dedup_matches_reference(spark, tables):
     cols = ["partition", "offset", "customer_id", "quantity", "price", "invoice_date", "shopping_mall"]
     got = {r["invoice_no"]: tuple(r[c] for c in cols) for r in streams.shopping_stream_dedup(spark, tables).collect()}
     assert got == want
+
+
+def test_mall_running_sales_matches_reference(spark, tables):
+    totals = {}
+    for r, f in _shopping_msgs(tables):
+        mall = (f["shopping_mall"] or "").strip(" \t\n\r\f\v").lower() or None
+        rev = f["price"] * f["quantity"] if f["price"] is not None and f["quantity"] is not None else None
+        n, t = totals.get(mall, (0, None))
+        totals[mall] = (n + 1, t if rev is None else (t or Decimal(0)) + rev)
+    got = {r["mall"]: (r["receipts"], r["revenue"]) for r in streams.mall_running_sales(spark, tables).collect()}
+    assert got == totals
