@@ -309,3 +309,39 @@ def test_mall_running_sales_matches_reference(spark, tables):
         totals[mall] = (n + 1, t if rev is None else (t or Decimal(0)) + rev)
     got = {r["mall"]: (r["receipts"], r["revenue"]) for r in streams.mall_running_sales(spark, tables).collect()}
     assert got == totals
+
+
+def test_hourly_windows_in_append_mode_are_emitted_once_after_the_allowance(spark, tmp_folder):
+    # Made-up order messages for the test, created at 10:05, 10:40 and then 12:30 the same day.
+    inbox = os.path.join(tmp_folder, "inbox")
+    os.makedirs(inbox)
+    t = dt.datetime(2024, 1, 1, 10, 5, tzinfo=dt.timezone.utc)
+    _stage(spark, [_msg(0, '{"created_at": "2024-01-01 10:05:00", "total": 1}', t),
+                   _msg(1, '{"created_at": "2024-01-01 10:40:00", "total": "2.50"}', t)], inbox, "m0.parquet", 1_000)
+    _stage(spark, [_msg(2, '{"created_at": "2024-01-01 12:30:00", "total": 4}', t)], inbox, "m1.parquet", 2_000)
+    log, ckpt = os.path.join(tmp_folder, "log"), os.path.join(tmp_folder, "ckpt")
+    from kassa.streaming import run_to_keyed_log
+
+    stream = read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1)
+    run_to_keyed_log(streams.hourly_order_totals(stream, allowance="1 hour"), log, ckpt, output_mode="append")
+    rows = [(r["batch_id"], _utc(r["window_start"]).hour, r["messages"], r["revenue"]) for r in spark.read.parquet(log).collect()]
+    # The 10:00 window closes once the watermark (12:30 - 1 hour) passes 11:00; 12:00 stays open.
+    assert rows and all(h == 10 for _, h, _, _ in rows)
+    assert [(n, rev) for _, _, n, rev in rows] == [(2, Decimal("3.50"))]
+
+
+def test_console_shows_changed_totals(spark, tmp_folder):
+    # Made-up order messages for the test.
+    inbox = os.path.join(tmp_folder, "inbox")
+    os.makedirs(inbox)
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    _stage(spark, [_msg(0, '{"customer_id": 3, "total": 7.25}', t), _msg(1, '{"customer_id": 4, "total": 1}', t)], inbox, "m0.parquet", 1_000)
+    customers = spark.createDataFrame([(3, "web", "Arvel"), (4, "web", "Arvel")], "id long, source string, state string")
+    stream = read_topic_files(spark, inbox, "m*.parquet")
+    queries = sales.start_sales_stream(stream, customers, os.path.join(tmp_folder, "cl"), os.path.join(tmp_folder, "ck"), console=True)
+    for q in queries:
+        q.awaitTermination()
+    console = queries[1].lastProgress
+    # The JVM prints the table on its own stdout; its progress shows what reached the console sink.
+    assert "Console" in console["sink"]["description"]
+    assert console["sink"]["numOutputRows"] == 1 and console["numInputRows"] == 2
