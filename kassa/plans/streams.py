@@ -26,11 +26,11 @@ FACT_COLUMNS = SHOPPING_FIELDS + ["batch_id", "total", "day_of_week"]
 
 
 def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_files(spark, tables_dir, "order_topic.parquet")
+    return read_topic_files(spark, tables_dir, "order_topic.parquet", min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _shopping_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_files(spark, tables_dir, "shopping_topic.parquet")
+    return read_topic_files(spark, tables_dir, "shopping_topic.parquet", min_partitions=spark.sparkContext.defaultParallelism)
 
 
 # ------------------------------------------------------------ receipts fact table

@@ -12,9 +12,21 @@ from kassa.config import table_path
 DEFAULT_NULL_VALUES = ["", "NA", "N/A", "NaN", "nan", "null", "NULL"]
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer partitions than the
+    cluster has cores (one small file, one row group) so that per-row work
+    such as JSON parsing runs on all of them.  Inputs that already have
+    enough partitions, as large tables do, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The Parquet table ``name`` in ``tables_dir``, spread over the cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_csv(

@@ -25,6 +25,7 @@ def read_topic(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -33,18 +34,25 @@ def read_topic(
 
 def read_topic_files(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream staged message files (Parquet with the Kafka envelope) from ``folder``.
 
     Files whose names match ``pattern`` are taken in modification-time order;
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``max_files_per_trigger`` bounds each micro-batch.  ``min_partitions``
+    round-robins each micro-batch over that many tasks, for staged files too
+    few to keep the cores busy (Kafka's ``minPartitions`` does this for
+    topics).
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A topic's messages as a bounded table (for audits and replays)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name))
+    from kassa.sources.tables import spread
+
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name)))
