@@ -219,17 +219,31 @@ def arrival():
     return F.struct("timestamp", "partition", "offset")
 
 
-def first_shopping_messages(messages: DataFrame) -> DataFrame:
-    """Streaming first message per invoice number (least timestamp, partition, offset).
-
-    The running minimum per invoice number is the aggregation state; it
-    survives restarts in the checkpoint.
+def _first_per_key(parsed: DataFrame, key: str, fields: list[str], retention: str | None) -> DataFrame:
+    """First message per key.
+
+    Without ``retention`` the running minimum of (timestamp, partition,
+    offset) per key is the aggregation state: exact whatever the arrival
+    order, one state row per key for the life of the query.  With
+    ``retention`` (longer than any gap between copies) the stream keeps keys
+    only that long behind the watermark and drops later copies as they
+    arrive, so state stays bounded; the kept copy is then the first to
+    arrive, which is the first by time when copies arrive in order.
     """
+    if retention:
+        return (
+            parsed.withWatermark("timestamp", retention).dropDuplicatesWithinWatermark([key]).select(key, *fields)
+        )
+    return parsed.groupBy(key).agg(F.min_by(F.struct(*fields), arrival()).alias("r")).select(
+        key, *[F.col(f"r.{f}").alias(f) for f in fields]
+    )
+
+
+def first_shopping_messages(messages: DataFrame, retention: str | None = None) -> DataFrame:
+    """Streaming first message per invoice number (least timestamp, partition, offset)."""
     parsed = parsed_shopping_messages(messages).where(F.col("invoice_no").isNotNull())
     fields = ["partition", "offset", "customer_id", "quantity", "price", "invoice_date", "shopping_mall"]
-    return parsed.groupBy("invoice_no").agg(F.min_by(F.struct(*fields), arrival()).alias("r")).select(
-        "invoice_no", *[F.col(f"r.{f}").alias(f) for f in fields]
-    )
+    return _first_per_key(parsed, "invoice_no", fields, retention)
 
 
 def shopping_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
@@ -237,13 +251,10 @@ def shopping_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | N
     return _run_windows(spark, first_shopping_messages(_shopping_stream(spark, tables_dir)), ["invoice_no"], "shopping_stream_dedup", "update", trigger)
 
 
-def first_order_messages(messages: DataFrame) -> DataFrame:
-    """Streaming first message per order id."""
+def first_order_messages(messages: DataFrame, retention: str | None = None) -> DataFrame:
+    """Streaming first message per order id (see ``_first_per_key``)."""
     parsed = parsed_order_messages(messages, ["order_id", "total"]).where(F.col("order_id").isNotNull())
-    fields = ["partition", "offset", "timestamp", "total"]
-    return parsed.groupBy("order_id").agg(F.min_by(F.struct(*fields), arrival()).alias("r")).select(
-        "order_id", *[F.col(f"r.{f}").alias(f) for f in fields]
-    )
+    return _first_per_key(parsed, "order_id", ["partition", "offset", "timestamp", "total"], retention)
 
 
 def order_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:

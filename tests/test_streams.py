@@ -345,3 +345,19 @@ def test_console_shows_changed_totals(spark, tmp_folder):
     # The JVM prints the table on its own stdout; its progress shows what reached the console sink.
     assert "Console" in console["sink"]["description"]
     assert console["sink"]["numOutputRows"] == 1 and console["numInputRows"] == 2
+
+
+def test_dedup_with_retention_drops_later_copies(spark, tmp_folder):
+    # Made-up order messages for the test: order 5 re-sent in a later batch, order 6 once.
+    inbox = os.path.join(tmp_folder, "inbox")
+    os.makedirs(inbox)
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    _stage(spark, [_msg(0, '{"order_id": "5", "total": "1.00"}', t), _msg(1, '{"order_id": 6, "total": 2}', t)], inbox, "m0.parquet", 1_000)
+    _stage(spark, [_msg(2, '{"order_id": "5", "total": "9.00"}', t + dt.timedelta(hours=1))], inbox, "m1.parquet", 2_000)
+    out, ckpt = os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "ckpt")
+    from kassa.streaming import run_to_keyed_log
+
+    stream = read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1)
+    run_to_keyed_log(streams.first_order_messages(stream, retention="14 days"), out, ckpt, output_mode="append")
+    got = sorted((r["order_id"], r["offset"], r["total"]) for r in spark.read.parquet(out).collect())
+    assert got == [("5", 0, "1.00"), ("6", 1, "2")]
