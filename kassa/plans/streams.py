@@ -90,15 +90,29 @@ def start_order_archive(messages: DataFrame, store_path: str, quarantine_path: s
     return run_micro_batches(parsed, write, checkpoint, trigger=trigger, output_mode="append")
 
 
+def _archive_base(base: DataFrame) -> DataFrame:
+    """Archived rows in store layout; they rank below every message."""
+    return base.select(*ORDER_FIELDS).withColumn("_timestamp", F.lit(None).cast("timestamp")).withColumn(
+        "_partition", F.lit(None).cast("int")
+    ).withColumn("_offset", F.lit(None).cast("long")).withColumn("batch_id", F.lit(-1).cast("long"))
+
+
 def read_order_store(spark: SparkSession, store_path: str, base: DataFrame | None) -> DataFrame:
     """Current order store: per order id the row of its latest message, else the base row."""
     if base is not None:
-        base = base.select(*ORDER_FIELDS).withColumn("_timestamp", F.lit(None).cast("timestamp")).withColumn(
-            "_partition", F.lit(None).cast("int")
-        ).withColumn("_offset", F.lit(None).cast("long")).withColumn("batch_id", F.lit(-1).cast("long"))
+        base = _archive_base(base)
     return read_keyed_store(spark, store_path, ["order_id"], store_order(), base=base).select(*ORDER_FIELDS)
 
 
+def compact_order_store(spark: SparkSession, store_path: str, base: DataFrame | None) -> int | None:
+    """Snapshot the order store so that reads skip the batches it covers."""
+    from kassa.sinks import compact_keyed_store
+
+    if base is not None:
+        base = _archive_base(base)
+    return compact_keyed_store(spark, store_path, ["order_id"], store_order(), base=base)
+
+
 def order_archive(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
     """Stream order messages into the keyed order store that starts as the archive."""
     folder = run_folder(spark, "order_archive")

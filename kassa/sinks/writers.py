@@ -54,6 +54,56 @@ def write_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_batch_partition(df, path, batch_id)
 
 
+def _snapshots(spark, path: str) -> list[int]:
+    """Batch ids up to which snapshots of the store at ``path`` were written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}.snapshots")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len("upto="):]))
+    return sorted(out)
+
+
+def _resolve(parts: list[DataFrame], keys: list[str], order: list[Column]) -> DataFrame:
+    data = parts[0]
+    for p in parts[1:]:
+        data = data.unionByName(p, allowMissingColumns=True)
+    values = [c for c in data.columns if c not in keys]
+    row = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("_row")
+    return data.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+
+
+def _read_log(spark, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except Exception as err:  # no batch written yet
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None
+
+
+def _store_parts(spark, path: str, base: DataFrame | None, upto: int | None, schema=None) -> list[DataFrame]:
+    """The log batches after the latest snapshot (up to ``upto`` when given)
+    and the snapshot, or ``base`` when the store was never compacted."""
+    done = _snapshots(spark, path)
+    last = done[-1] if done else None
+    log = _read_log(spark, path, schema)
+    if log is not None:
+        if last is not None:
+            log = log.where(F.col("batch_id") > last)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+    if last is not None:
+        base = spark.read.parquet(f"{path}.snapshots/upto={last}")
+    return [p for p in (log, base) if p is not None]
+
+
 def read_keyed_store(
     spark, path: str, keys: list[str], order: list[Column], base: DataFrame | None = None,
     schema: T.StructType | None = None,
@@ -61,30 +111,31 @@ def read_keyed_store(
     """Current rows of a keyed store: per key, the row with the greatest ``order``.
 
     ``base`` is the store's content before the log started; its rows rank below
-    every logged row.
+    every logged row.  When the store has been compacted, the latest snapshot
+    replaces the base and the batches it covers are pruned from the read.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        log = reader.parquet(path)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        log = None
-    parts = []
-    if log is not None:
-        parts.append(log)
-    if base is not None:
-        parts.append(base)
+    parts = _store_parts(spark, path, base, None, schema)
     if not parts:
         raise ValueError(f"keyed store {path} is empty and has no base")
-    data = parts[0]
-    for p in parts[1:]:
-        data = data.unionByName(p, allowMissingColumns=True)
-    values = [c for c in data.columns if c not in keys]
-    row = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("_row")
-    return data.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    return _resolve(parts, keys, order)
+
+
+def compact_keyed_store(spark, path: str, keys: list[str], order: list[Column], base: DataFrame | None = None) -> int | None:
+    """Write the store's current rows as a snapshot covering every batch so far.
+
+    Later reads start from the snapshot and read only newer batches, so the
+    cost of a read stops growing with the length of the log.  Batches written
+    while compacting are left to later reads.  Returns the batch id the
+    snapshot covers (None for an empty log).
+    """
+    log = _read_log(spark, path)
+    upto = log.agg(F.max("batch_id")).first()[0] if log is not None else None
+    if upto is None or upto in _snapshots(spark, path):
+        return upto
+    _resolve(_store_parts(spark, path, base, upto), keys, order).write.mode("overwrite").parquet(
+        f"{path}.snapshots/upto={upto}"
+    )
+    return upto
 
 
 def write_console(stream: DataFrame, output_mode: str = "update", truncate: bool = False, trigger: str | None = None, checkpoint: str | None = None):

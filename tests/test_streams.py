@@ -240,10 +240,18 @@ def test_order_store_upsert_latest_batch_wins(spark, tmp_folder):
     _stage(spark, [_msg(0, '{"order_id": "7", "total": "1.00"}', t), _msg(1, '{"total": "9"}', t)], inbox, "m0.parquet", 1_000)
     _stage(spark, [_msg(2, '{"order_id": "7", "total": "2.00"}', t + dt.timedelta(seconds=1))], inbox, "m1.parquet", 2_000)
     store, quarantine, ckpt = (os.path.join(tmp_folder, p) for p in ("store", "quarantine", "ckpt"))
+    base = spark.createDataFrame([("7", "0.50"), ("8", "3.00")], "order_id string, total string")
+    base = base.select(*[F.col(f) if f in base.columns else F.lit(None).cast("string").alias(f) for f in B.ORDER_FIELDS])
     streams.start_order_archive(read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1), store, quarantine, ckpt)
-    current = streams.read_order_store(spark, store, None).collect()
-    assert [(r["order_id"], r["total"]) for r in current] == [("7", "2.00")]
+    current = streams.read_order_store(spark, store, base).collect()
+    assert sorted((r["order_id"], r["total"]) for r in current) == [("7", "2.00"), ("8", "3.00")]
     assert spark.read.parquet(quarantine).count() == 1
+    # Compacting keeps the answer; a later batch still wins over the snapshot.
+    assert streams.compact_order_store(spark, store, base) == 1
+    _stage(spark, [_msg(3, '{"order_id": "8", "total": "4.00"}', t + dt.timedelta(seconds=2))], inbox, "m2.parquet", 3_000)
+    streams.start_order_archive(read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1), store, quarantine, ckpt)
+    current = streams.read_order_store(spark, store, base).collect()
+    assert sorted((r["order_id"], r["total"]) for r in current) == [("7", "2.00"), ("8", "4.00")]
 
 
 def test_landing_survives_restarts_without_duplicates(spark, tmp_folder):
