@@ -55,3 +55,15 @@ def dimension_join(
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
     cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["_salt"] == salted_dim["_salt"])
     return salted_facts.join(salted_dim, cond, how).drop(salted_facts["_salt"]).drop(salted_dim["_salt"])
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, streaming: bool | None = None) -> DataFrame:
+    """Inner equi-join of facts to a dimension on ``fact_key = dim_key``.
+
+    Null and unmatched keys are dropped; a key repeated in the dimension
+    repeats the fact rows.  Streaming facts use ``dimension_join`` (no AQE in
+    micro-batches); batch joins are left to Catalyst and AQE.
+    """
+    if streaming if streaming is not None else facts.isStreaming:
+        return dimension_join(facts, dim, fact_key, dim_key)
+    return facts.join(dim, facts[fact_key] == dim[dim_key], "inner")

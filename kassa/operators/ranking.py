@@ -97,3 +97,21 @@ def with_running_max(
         .withColumn(name, F.greatest("_carry", "_local"))
         .drop("_pid", "_local", "_carry")
     )
+
+
+def sort_by_date(df: DataFrame, date_col: str, tie_break: list[str]) -> DataFrame:
+    """Global ascending sort on ``date_col`` with missing dates last, then the
+    tie-break columns (a range-partitioned, spilling sort)."""
+    return df.orderBy(F.col(date_col).asc_nulls_last(), *[F.col(c).asc() for c in tie_break])
+
+
+def first_n(df: DataFrame, n: int, order_by: list[Column] | tuple = ()) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a distributed top-k), or any
+    ``n`` rows when no order is given."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
+def number_rows(df: DataFrame, date_col: str, tie_break: list[str], name: str = "position") -> DataFrame:
+    """Number rows from 0 without gaps in (date, missing last; tie-break) order."""
+    order = [F.col(date_col).asc_nulls_last(), *[F.col(c).asc() for c in tie_break]]
+    return with_position(df, order, name=name)

@@ -14,17 +14,22 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kassa.config import cut_lineage, run_folder, table_path
 from kassa.functions import dmy_date, encode_json, line_total, norm_label, weekday_name
 from kassa.operators import profiling
-from kassa.operators.ranking import with_position
+from kassa.operators.ranking import number_rows
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS
-from kassa.sinks import write_sorted_csv, write_topic_files
+from kassa.sinks import write_sorted_csv, write_topic, write_topic_files
+from kassa.sources import read_csv_positional
 from kassa.sources import read_table
 
-def date_order():
-    return [F.col("invoice_date").asc_nulls_last(), F.col("invoice_no").asc()]
+# The receipt export as text, read before any cleaning.
+RAW_RECEIPTS = T.StructType([
+    T.StructField(c, T.IntegerType() if c in ("age", "quantity") else T.DoubleType() if c == "price" else T.StringType())
+    for c in SHOPPING_FIELDS
+])
 
 
 def positional(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -61,7 +66,7 @@ def prepare_receipts(rows: DataFrame, export_path: str | None = None, report_pat
     if report_path:
         for name, frame in quality_report(rows).items():
             frame.write.mode("overwrite").parquet(f"{report_path}/{name}")
-    positioned = with_position(normalised_receipts(rows), date_order(), name="position")
+    positioned = number_rows(normalised_receipts(rows), "invoice_date", ["invoice_no"], name="position")
     if export_path:
         write_sorted_csv(positioned.select(*SHOPPING_FIELDS, "position"), export_path, [F.col("position")])
     return positioned.select("position", *SHOPPING_FIELDS)
@@ -179,3 +184,31 @@ JOBS = [
     "publish_shopping_dataset",
     "publish_order_dataset",
 ]
+
+
+# ------------------------------------------------------------ pipelines over CSV exports
+
+def prepare_dataset(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
+    """Prepare a raw receipts CSV export: name the columns by position, read
+    the day/month/year dates, write the quality report to ``out_path/report``
+    and a headered, date-ordered CSV with positions to ``out_path/export``.
+    Nothing is dropped or filled.  Returns the positioned receipts."""
+    rows = read_csv_positional(spark, raw_path, SHOPPING_FIELDS, schema=RAW_RECEIPTS)
+    return prepare_receipts(rows, f"{out_path}/export", f"{out_path}/report")
+
+
+def publish_dataset(spark: SparkSession, path: str, columns: list[str], topic: str, servers: str | None = None,
+                    topic_path: str | None = None) -> DataFrame:
+    """Publish a headered CSV export as one unkeyed JSON message per row.
+
+    Columns are named by position from ``columns`` (a different count is an
+    error).  Messages go to Kafka when ``servers`` is given, else are staged
+    as files at ``topic_path``.  Returns the messages.
+    """
+    rows = read_csv_positional(spark, path, columns)
+    msgs = rows.select(encode_json(rows, columns).alias("value"))
+    if servers:
+        write_topic(msgs, servers, topic)
+    elif topic_path:
+        write_topic_files(msgs, topic_path, topic)
+    return msgs

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.functions import customer_key, dmy_date, json_is_object, line_total, norm_label, order_time, plain_decimal
-from kassa.functions.dates import iso_date
-from kassa.functions.json import field_string, field_text, text_fields, typed_fields
+from kassa.functions import customer_key, dmy_date, line_total, norm_label, order_time, plain_decimal
+from kassa.operators.records import parse_json_strings, parse_json_typed
 from kassa.operators.dedup import distinct_by_key, pick_by_key
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS, SHOPPING_KINDS
 from kassa.sources import read_table, read_topic_table
@@ -97,15 +96,7 @@ def parsed_order_messages(topic: DataFrame, fields: list[str] | None = None) ->
     a bare NaN or an absent key give null; a payload that is not a JSON object
     gives nine nulls and ``is_object`` false.
     """
-    fields = fields or ORDER_FIELDS
-    parsed = topic.select(
-        "partition", "offset", "timestamp", F.col("value").cast("string").alias("_raw"),
-    ).withColumn("j", text_fields(F.col("_raw"), fields))
-    return parsed.select(
-        "partition", "offset", "timestamp",
-        json_is_object(F.col("j")).alias("is_object"),
-        *[field_text(F.col("j"), F.col("_raw"), f).alias(f) for f in fields],
-    )
+    return parse_json_strings(topic.select("partition", "offset", "timestamp", "value"), fields or ORDER_FIELDS)
 
 
 def parsed_shopping_messages(topic: DataFrame) -> DataFrame:
@@ -114,27 +105,7 @@ def parsed_shopping_messages(topic: DataFrame) -> DataFrame:
     A field that is absent, null, a bare NaN or not of its JSON type is null;
     the other fields of the message are kept.  ``price`` is rounded to cents.
     """
-    parsed = topic.select(
-        "partition", "offset", "timestamp", F.col("value").cast("string").alias("_raw"),
-    ).withColumn("j", typed_fields(F.col("_raw"), SHOPPING_KINDS))
-    j, raw = F.col("j"), F.col("_raw")
-
-    def read(f: str):
-        kind = SHOPPING_KINDS[f]
-        if kind == "integer":
-            return j[f]
-        if kind == "number":
-            x = j[f]
-            return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x).cast("decimal(18,2)")
-        if kind == "iso_date":
-            return iso_date(field_string(j, raw, f))
-        return field_string(j, raw, f)
-
-    return parsed.select(
-        "partition", "offset", "timestamp",
-        json_is_object(j).alias("is_object"),
-        *[read(f).alias(f) for f in SHOPPING_FIELDS],
-    )
+    return parse_json_typed(topic.select("partition", "offset", "timestamp", "value"), SHOPPING_KINDS)
 
 
 def order_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,19 @@ def _store_parts(spark, path: str, base: DataFrame | None, upto: int | None, sch
     return [p for p in (log, base) if p is not None]
 
 
+def write_keyed_table(df: DataFrame, target: str, keys: list[str], batch_id: int, order: list[str] | None = None) -> None:
+    """Upsert a micro-batch into the keyed table at ``target``: within the batch
+    the row with the greatest ``order`` wins per key, and the batch lands in
+    the table's log, where a later batch wins over earlier ones on read
+    (``read_keyed_store`` with ``batch_id`` ordering last)."""
+    if order:
+        values = [c for c in df.columns if c not in keys]
+        df = df.groupBy(*keys).agg(
+            F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(c) for c in order])).alias("_r")
+        ).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
+    write_batch_partition(df, target, batch_id)
+
+
 def read_keyed_store(
     spark, path: str, keys: list[str], order: list[Column], base: DataFrame | None = None,
     schema: T.StructType | None = None,

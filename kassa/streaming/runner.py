@@ -67,3 +67,12 @@ def read_batch_log(spark, path: str, keys: list[str], schema=None) -> DataFrame:
     """The latest row per key over a batch log written by ``run_to_keyed_log``."""
     return read_keyed_store(spark, path, keys, [F.col("batch_id")], schema=schema).drop("batch_id")
 
+
+
+def running_totals(stream: DataFrame, keys: list[str], measure: str, alias: str = "total", result_type: str | None = None) -> DataFrame:
+    """Running sum of ``measure`` per group as streaming state that never
+    expires; in update mode each trigger emits the cumulative totals of only
+    the groups it touched."""
+    from kassa.operators.aggregates import sum_by
+
+    return sum_by(stream, keys, measure, alias, result_type)
