@@ -103,3 +103,32 @@ def test_prepare_and_publish_csv_pipelines(spark, small, tmp_folder):
     assert spark.read.parquet(topic).count() == prepared.count()
     with pytest.raises(ValueError):
         datasets.publish_dataset(spark, raw, SHOPPING_FIELDS[:-1], "shopping")
+
+
+def test_read_csv_infers_types_or_takes_a_schema(spark, tmp_folder):
+    from kassa.sources import read_csv
+
+    path = os.path.join(tmp_folder, "customers.csv")
+    with open(path, "w") as f:
+        f.write("ID,source,state\n7,web,Arvel\n8,,Hollin\n")
+    inferred = read_csv(spark, path)
+    assert dict(inferred.dtypes) == {"ID": "int", "source": "string", "state": "string"}
+    given = read_csv(spark, path, schema="ID long, source string, state string")
+    assert [tuple(r) for r in given.collect()] == [(7, "web", "Arvel"), (8, None, "Hollin")]
+
+
+def test_fan_out_surfaces_a_failed_stream(spark, tmp_folder):
+    from kassa.streaming import fan_out, run_micro_batches
+
+    inbox = os.path.join(tmp_folder, "inbox")
+    os.makedirs(inbox)
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(inbox, "part"))
+    stream = spark.readStream.schema("x int").parquet(os.path.join(inbox, "part"))
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    ok = run_micro_batches(stream, lambda b, i: None, os.path.join(tmp_folder, "ck1"), wait=False)
+    bad = run_micro_batches(stream, broken, os.path.join(tmp_folder, "ck2"), wait=False)
+    with pytest.raises(Exception):
+        fan_out([ok, bad])
