@@ -62,13 +62,13 @@ def quality_report(rows: DataFrame) -> dict[str, DataFrame]:
 def prepare_receipts(rows: DataFrame, export_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """All receipts with normalised dates, numbered in (date nulls last, invoice)
     order from 0.  Optionally writes the quality report and a headered CSV
-    export (ISO dates, no index column) in position order."""
+    export in position order (ISO dates, the ten fields, no index column)."""
     if report_path:
         for name, frame in quality_report(rows).items():
             frame.write.mode("overwrite").parquet(f"{report_path}/{name}")
     positioned = number_rows(normalised_receipts(rows), "invoice_date", ["invoice_no"], name="position")
     if export_path:
-        write_sorted_csv(positioned.select(*SHOPPING_FIELDS, "position"), export_path, [F.col("position")])
+        write_sorted_csv(positioned, export_path, [F.col("position")], columns=SHOPPING_FIELDS)
     return positioned.select("position", *SHOPPING_FIELDS)
 
 

@@ -189,11 +189,15 @@ def write_topic_files(messages: DataFrame, path: str, topic: str) -> None:
     )
 
 
-def write_sorted_csv(df: DataFrame, path: str, order_by: list[Column]) -> None:
-    """Export rows with a header in ``order_by`` order.
+def write_sorted_csv(df: DataFrame, path: str, order_by: list[Column], columns: list[str] | None = None) -> None:
+    """Export rows with a header in ``order_by`` order, ISO dates, and only
+    ``columns`` (all by default; a sort key need not be exported).
 
     A global sort range-partitions the rows; part files are written in range
     order, so reading the parts by name gives the rows in order.  No
     ``coalesce(1)``: the export stays parallel.
     """
-    df.orderBy(*order_by).write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    ordered = df.orderBy(*order_by)
+    if columns:
+        ordered = ordered.select(*columns)
+    ordered.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)

@@ -51,18 +51,22 @@ def test_positional_names_need_the_right_column_count(spark, tmp_folder):
 
 
 def test_prepared_export_is_in_position_order(spark, small, tmp_folder):
-    rows = read_table(spark, small, "shopping_rows")
+    table = read_table(spark, small, "shopping_rows")
     out = os.path.join(tmp_folder, "export")
-    prepared = datasets.prepare_receipts(rows, export_path=out, report_path=os.path.join(tmp_folder, "report"))
-    assert prepared.count() == rows.count()
-    lines = []
+    prepared = datasets.prepare_receipts(table, export_path=out, report_path=os.path.join(tmp_folder, "report"))
+    assert prepared.count() == table.count()
+    import csv
+
+    exported = []
     for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
-        with open(part) as f:
-            body = f.read().splitlines()
-            assert body[0].startswith("invoice_no,")
-            lines += body[1:]
-    positions = [int(line.rsplit(",", 1)[1]) for line in lines]
-    assert positions == list(range(len(positions)))
+        with open(part, newline="") as f:
+            rows = list(csv.reader(f))
+            assert rows[0] == SHOPPING_FIELDS
+            exported += rows[1:]
+    assert len(exported) == read_table(spark, small, "shopping_rows").count()
+    keys = [((r[8] or "9999-99-99"), r[0]) for r in exported]
+    assert keys == sorted(keys)
+    assert all(r[8] == "" or len(r[8]) == 10 and r[8][4] == "-" for r in exported)
     assert os.path.isdir(os.path.join(tmp_folder, "report", "invalid_dates"))
 
 
