@@ -18,3 +18,16 @@ def test_list_and_run_a_job(spark, small, tmp_folder, capsys):
     out = os.path.join(tmp_folder, "daily")
     assert main(["daily_sales_by_mall", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == catalogue()["daily_sales_by_mall"](spark, small).count()
+
+
+def test_orders_service_runs_on_staged_files(spark, small, tmp_folder):
+    from kassa.streaming import fan_out
+    from kassa.streaming.services import start_orders_service
+
+    root = os.path.join(tmp_folder, "run")
+    queries = start_orders_service(
+        spark, root, f"{small}/customer_rows.parquet", files=small, pattern="order_topic.parquet", trigger=None, console=False,
+    )
+    fan_out(queries)
+    assert spark.read.parquet(os.path.join(root, "sales_changelog")).count() > 0
+    assert spark.read.parquet(os.path.join(root, "order_store")).count() > 0
