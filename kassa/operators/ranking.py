@@ -115,3 +115,37 @@ def number_rows(df: DataFrame, date_col: str, tie_break: list[str], name: str =
     """Number rows from 0 without gaps in (date, missing last; tie-break) order."""
     order = [F.col(date_col).asc_nulls_last(), *[F.col(c).asc() for c in tie_break]]
     return with_position(df, order, name=name)
+
+
+def with_running_sum(
+    df: DataFrame, group: list[str], order: str, value: str, name: str, partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same group up to
+    and including this one in ``order`` (null while only nulls were added).
+
+    Rows are range-partitioned on (group, order), so one group may span many
+    partitions; each partition sums its slice locally and the sums of a
+    group's slices in earlier partitions are carried in from a table with one
+    row per (partition, group) slice.  No task holds more than one range
+    partition, however large a group is.  Group keys may be null.
+    """
+    n = _partitions(df, partitions)
+    keys = [F.col(g) for g in group]
+    ordered = df.repartitionByRange(n, *keys, F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ordered = cut_lineage(ordered)
+    slices = ordered.groupBy("_pid", *group).agg(F.sum(value).alias("_slice"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select(
+        F.col("_pid").alias("_cpid"), *[F.col(g).alias(f"_c_{g}") for g in group],
+        F.sum("_slice").over(earlier).alias("_carry"),
+    )
+    local = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ordered.withColumn("_local", F.sum(value).over(local))
+    cond = F.col("_pid") == F.col("_cpid")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
+    joined = summed.join(carry, cond, "left")
+    total = F.when(F.col("_carry").isNull(), F.col("_local")).when(F.col("_local").isNull(), F.col("_carry")).otherwise(
+        F.col("_carry") + F.col("_local")
+    )
+    return joined.withColumn(name, total).drop("_pid", "_local", "_cpid", "_carry", *[f"_c_{g}" for g in group])

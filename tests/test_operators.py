@@ -1,5 +1,6 @@
 """Operators on small made-up tables, against direct computation."""
 
+import os
 import random
 from collections import Counter
 from itertools import combinations
@@ -123,3 +124,30 @@ def test_sessions_with_a_hot_key_cross_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sizes == sorted([400, 1, 1, 1, 1, 1, 2, 1])
+
+
+def test_running_sum_with_a_group_spanning_partitions(spark):
+    from kassa.operators.ranking import with_running_sum
+
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", None]), i, rng.choice([None, 1, 2, 5])) for i in range(600)]
+    rows += [("hot", i, 1) for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    got = {(r["g"], r["t"]): r["s"] for r in with_running_sum(df, ["g"], "t", "v", "s", partitions=9).collect()}
+    running = {}
+    for g, t, v in sorted(rows, key=lambda r: r[1]):
+        if v is not None:
+            running[g] = running.get(g, 0) + v
+        assert got[(g, t)] == running.get(g)
+
+
+def test_monotonic_check_finds_a_decrease(spark, tmp_folder):
+    from kassa.plans import sales
+
+    # A made-up changelog for the test: group (null, x) drops at batch 3, a replayed append at batch 2.
+    rows = [(None, "x", 10.0, "t", 1), (None, "x", 12.0, "t", 2), (None, "x", 12.0, "t", 2), (None, "x", 11.0, "t", 3),
+            ("web", "x", 5.0, "t", 1), ("web", "x", 7.0, "t", 4)]
+    spark.createDataFrame(rows, "source string, state string, total_sum_amount double, processed_at string, batch_id long") \
+        .write.parquet(os.path.join(tmp_folder, "source_state_totals.parquet"))
+    got = [tuple(r) for r in sales.changelog_monotonic_check(spark, tmp_folder).collect()]
+    assert got == [(None, "x", 3, 11.0, 2, 12.0)]
