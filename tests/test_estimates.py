@@ -127,3 +127,52 @@ def test_segments_cover_every_customer(spark, small):
     keys = {B.customer_key(r["customer_id"]) for r in B.read(f"{small}/order_rows.parquet")} - {None}
     got = {r["customer_key"]: r["segment"] for r in seg.collect()}
     assert set(got) == keys and set(got.values()) <= set(range(4))
+
+
+def test_anomaly_scores_match_direct_statistics(spark, small):
+    import statistics
+
+    orders_ = {}
+    for r in B.read(f"{small}/order_rows.parquet"):
+        orders_[r["order_id"]] = r
+    rows = []
+    for r in orders_.values():
+        total = B.plain_decimal(r["total"])
+        pid = r["product_id"].strip(" \t\n\r\f\v") if r["product_id"] else None
+        pid = int(pid) if pid and pid.lstrip("+-").isdigit() else None
+        oid = r["order_id"].strip(" \t\n\r\f\v")
+        if total is not None:
+            rows.append((int(oid) if oid.lstrip("+-").isdigit() else None, B.customer_key(r["customer_id"]), pid,
+                         float(round(total, 2))))
+    by_c, by_p = defaultdict(list), defaultdict(list)
+    for _, c, p, t in rows:
+        by_c[c].append(t)
+        by_p[p].append(t)
+
+    def z(values, t):
+        if len(values) < 2:
+            return None
+        sd = statistics.stdev(values)
+        return None if sd == 0 else (t - statistics.fmean(values)) / sd
+
+    got = {(r["order_id"], r["customer_key"], r["product_id"]): (r["z_customer"], r["z_product"], r["score"])
+           for r in models.order_total_anomaly_scores(spark, small).collect()}
+    assert len(got) == len(rows)
+    for oid, c, p, t in rows:
+        zc, zp, score = got[(oid, c, p)]
+        # An order without a customer (or product) key has no group to compare with.
+        ec = z(by_c[c], t) if c is not None else None
+        ep = z(by_p[p], t) if p is not None else None
+        for a, b in ((zc, ec), (zp, ep)):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+        parts = [abs(x) for x in (ec, ep) if x is not None]
+        assert (score is None and not parts) or math.isclose(score, max(parts), rel_tol=1e-6)
+
+
+def test_demand_forecast_covers_every_category_and_day(spark, small):
+    out = models.daily_category_demand_forecast(spark, small, horizon=7).collect()
+    cats = {r["category"] for r in B.read(f"{small}/shopping_rows.parquet")}
+    days = {r["forecast_date"] for r in out}
+    assert len(days) == 7 and {r["category"] for r in out} <= cats
+    assert len(out) == len({r["category"] for r in out}) * 7
+    assert all(r["units"] is not None and r["units"] >= 0 for r in out if r["units"] is not None)

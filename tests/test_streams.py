@@ -369,3 +369,44 @@ def test_dedup_with_retention_drops_later_copies(spark, tmp_folder):
     run_to_keyed_log(streams.first_order_messages(stream, retention="14 days"), out, ckpt, output_mode="append")
     got = sorted((r["order_id"], r["offset"], r["total"]) for r in spark.read.parquet(out).collect())
     assert got == [("5", 0, "1.00"), ("6", 1, "2")]
+
+
+def test_shopping_ingest_rows_match_reference(spark, tables):
+    from collections import Counter
+
+    want = Counter()
+    for r, f in _shopping_msgs(tables):
+        total = None if f["price"] is None or f["quantity"] is None else (f["price"] * f["quantity"]).quantize(Decimal("0.01"))
+        day = f["invoice_date"].strftime("%A") if f["invoice_date"] else None
+        want[tuple(f[c] for c in B.SHOPPING_FIELDS) + (total, day)] += 1
+    facts = streams.shopping_ingest(spark, tables)
+    got = Counter(tuple(r[c] for c in B.SHOPPING_FIELDS) + (r["total"], r["day_of_week"]) for r in facts.collect())
+    assert got == want
+    assert facts.where(F.col("batch_id").isNull()).count() == 0
+
+
+def test_order_message_landing_keeps_every_message(spark, tables):
+    want = {(r["partition"], r["offset"]): (_utc(r["timestamp"]), None if r["value"] is None else r["value"].decode("utf-8"),
+                                             _utc(r["timestamp"]).date())
+            for r in B.read(f"{tables}/order_topic.parquet")}
+    got = {(r["partition"], r["offset"]): (_utc(r["timestamp"]), r["value"], r["arrival_date"])
+           for r in streams.order_message_landing(spark, tables).collect()}
+    assert got == want
+
+
+def test_late_order_drops_match_a_replay(spark, tables):
+    msgs = []
+    for r, obj in _order_msgs(tables):
+        t = B.order_time(B.as_text(obj.get("created_at")) if obj else None)
+        if t is not None:
+            msgs.append(((_utc(r["timestamp"]), r["partition"], r["offset"]), t))
+    msgs.sort()
+    seen, want = None, set()
+    for (ts, p, o), t in msgs:
+        if seen is not None:
+            end = t.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+            if end <= seen - dt.timedelta(hours=1):
+                want.add((p, o))
+        seen = t if seen is None else max(seen, t)
+    got = {(r["partition"], r["offset"]) for r in streams.late_order_drops(spark, tables).collect()}
+    assert got == want
