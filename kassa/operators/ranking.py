@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from kassa.config import cut_lineage
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partition(df: DataFrame, order_by: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order_by``.  Without an explicit count, AQE sizes the
+    partitions from the data (it only merges adjacent ranges, so the order
+    across partitions holds)."""
     if partitions:
-        return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+        return df.repartitionByRange(partitions, *order_by)
+    return df.repartitionByRange(*order_by)
 
 
 def with_position(
@@ -31,8 +34,7 @@ def with_position(
     The order should be total (end it with a unique tie-break); rows that tie
     on every order column are numbered in an arbitrary but gap-free way.
     """
-    n = _partitions(df, partitions)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = _range_partition(df, order_by, partitions).sortWithinPartitions(*order_by)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
@@ -83,8 +85,7 @@ def with_running_max(
     1/n of the rows), and the maxima of earlier partitions are carried in via
     a table with one row per partition.
     """
-    n = _partitions(df, partitions)
-    ordered = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id())
+    ordered = _range_partition(df, order_by, partitions).withColumn("_pid", F.spark_partition_id())
     ordered = cut_lineage(ordered)
     local = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     maxima = ordered.groupBy("_pid").agg(F.max(value).alias("_pmax"))
@@ -129,9 +130,8 @@ def with_running_sum(
     row per (partition, group) slice.  No task holds more than one range
     partition, however large a group is.  Group keys may be null.
     """
-    n = _partitions(df, partitions)
     keys = [F.col(g) for g in group]
-    ordered = df.repartitionByRange(n, *keys, F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ordered = _range_partition(df, [*keys, F.col(order)], partitions).withColumn("_pid", F.spark_partition_id())
     ordered = cut_lineage(ordered)
     slices = ordered.groupBy("_pid", *group).agg(F.sum(value).alias("_slice"))
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
