@@ -1,24 +1,27 @@
-"""Column profiles of a table, each computed in one scan.
+"""Column profiles of a table.
 
 These reproduce a notebook's quality checks (duplicate rows, missing values,
-column types, numeric and date summaries) as distributed aggregates.  Every
-function reads the table once and returns a small DataFrame.
+column types, numeric and date summaries) as distributed aggregates.  Each
+profile is split into the aggregate expressions it needs and a finisher that
+turns the one-row aggregate into its report, so that ``profile_all`` can
+compute several profiles in a single scan of the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = [0.25, 0.5, 0.75]
+DAY_US = 86_400_000_000
 
 
 def _is_float(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType))
 
 
-def _missing(field: T.StructField):
+def _missing(field: T.StructField) -> Column:
     c = F.col(field.name)
     return (c.isNull() | F.isnan(c)) if _is_float(field.dataType) else c.isNull()
 
@@ -33,49 +36,64 @@ def count_duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def count_nulls(df: DataFrame) -> DataFrame:
-    """Per column: ``position``, ``column_name``, ``null_count`` (NaN counts as missing)."""
-    fields = df.schema.fields
-    counts = df.agg(*[F.count_if(_missing(f)).alias(f"c{i}") for i, f in enumerate(fields)])
-    stack = ", ".join(f"{i}, '{f.name}', c{i}" for i, f in enumerate(fields))
-    return counts.selectExpr(f"stack({len(fields)}, {stack}) as (position, column_name, null_count)").select(
+# ------------------------------------------------------------ missing values
+
+def _null_aggs(schema: T.StructType) -> list[Column]:
+    return [F.count_if(_missing(f)).alias(f"nul{i}") for i, f in enumerate(schema.fields)]
+
+
+def _null_report(stats: DataFrame, schema: T.StructType) -> DataFrame:
+    fields = schema.fields
+    stack = ", ".join(f"{i}, '{f.name}', nul{i}" for i, f in enumerate(fields))
+    return stats.selectExpr(f"stack({len(fields)}, {stack}) as (position, column_name, null_count)").select(
         F.col("position").cast("int"), "column_name", F.col("null_count").cast("long")
     )
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: position, name, SQL type name, non-null count, and the row count."""
-    fields = df.schema.fields
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(~_missing(f)).alias(f"c{i}") for i, f in enumerate(fields)],
-    )
-    stack = ", ".join(f"{i}, '{f.name}', '{f.dataType.simpleString()}', c{i}" for i, f in enumerate(fields))
-    return counts.selectExpr(
+def count_nulls(df: DataFrame) -> DataFrame:
+    """Per column: ``position``, ``column_name``, ``null_count`` (NaN counts as missing)."""
+    return _null_report(df.agg(*_null_aggs(df.schema)), df.schema)
+
+
+# ------------------------------------------------------------ column profile
+
+def _column_aggs(schema: T.StructType) -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows")] + [
+        F.count_if(~_missing(f)).alias(f"nn{i}") for i, f in enumerate(schema.fields)
+    ]
+
+
+def _column_report(stats: DataFrame, schema: T.StructType) -> DataFrame:
+    fields = schema.fields
+    stack = ", ".join(f"{i}, '{f.name}', '{f.dataType.simpleString()}', nn{i}" for i, f in enumerate(fields))
+    return stats.selectExpr(
         f"stack({len(fields)}, {stack}) as (position, column_name, data_type, non_null)", "rows"
     ).select(F.col("position").cast("int"), "column_name", "data_type", F.col("non_null").cast("long"), F.col("rows").cast("long"))
 
 
-def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per numeric column: count, mean, sample std, min, exact quartiles, max.
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column: position, name, SQL type name, non-null count, and the row count."""
+    return _column_report(df.agg(*_column_aggs(df.schema)), df.schema)
 
-    Quartiles interpolate linearly at ``q * (n - 1)`` like pandas.  Spark's
-    exact ``percentile`` keeps a map of distinct value to count and merges the
-    maps of map-side partial aggregates, so its memory grows with the number
-    of distinct values, not with rows.  All columns come from one scan.
-    """
+
+# ------------------------------------------------------------ numeric summary
+
+def _numeric_aggs(columns: list[str]) -> list[Column]:
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         v = F.when(~F.isnan(x), x)
         aggs += [
-            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+            F.count(v).alias(f"cnt{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
             F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{i}"),
         ]
-    stats = df.agg(*aggs)
+    return aggs
+
+
+def _numeric_report(stats: DataFrame, columns: list[str]) -> DataFrame:
     rows = ", ".join(
-        f"'{c}', n{i}, mean{i}, std{i}, min{i}, q{i}[0], q{i}[1], q{i}[2], max{i}" for i, c in enumerate(columns)
+        f"'{c}', cnt{i}, mean{i}, std{i}, min{i}, q{i}[0], q{i}[1], q{i}[2], max{i}" for i, c in enumerate(columns)
     )
     return stats.selectExpr(
         f"stack({len(columns)}, {rows}) as (column_name, count, mean, std, min, p25, p50, p75, max)"
@@ -85,30 +103,70 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def describe_dates(df: DataFrame, column: str) -> DataFrame:
-    """Count, mean, min, exact quartiles and max of a date column, each date
-    standing for its midnight UTC; mean and quartiles truncated to microseconds.
+def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per numeric column: count, mean, sample std, min, exact quartiles, max.
 
-    Quartile positions ``q * (n - 1)`` for q in 1/4, 1/2, 3/4 have fractions
-    that are exact in binary, so interpolating in days loses nothing.
+    Quartiles interpolate linearly at ``q * (n - 1)`` like pandas.  Spark's
+    exact ``percentile`` keeps a map of distinct value to count and merges the
+    maps of map-side partial aggregates, so its memory grows with the number
+    of distinct values, not with rows.  All columns come from one scan.
     """
+    return _numeric_report(df.agg(*_numeric_aggs(columns)), columns)
+
+
+# ------------------------------------------------------------ date summary
+
+def _date_aggs(column: str) -> list[Column]:
     day = F.unix_date(F.col(column))
-    stats = df.agg(
-        F.count(day).alias("count"),
-        F.sum(day.cast("decimal(38,0)")).alias("day_sum"),
-        F.min(day).alias("min_day"), F.max(day).alias("max_day"),
-        F.percentile(day.cast("double"), F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
-    )
-    day_us = 86_400_000_000
+    return [
+        F.count(day).alias("d_count"),
+        F.sum(day.cast("decimal(38,0)")).alias("d_sum"),
+        F.min(day).alias("d_min"), F.max(day).alias("d_max"),
+        F.percentile(day.cast("double"), F.array(*[F.lit(q) for q in QUARTILES])).alias("d_q"),
+    ]
+
 
+def _date_report(stats: DataFrame) -> DataFrame:
     def ts(days_col):
-        return F.timestamp_micros(F.floor(days_col * F.lit(day_us)).cast("long"))
+        return F.timestamp_micros(F.floor(days_col * F.lit(DAY_US)).cast("long"))
 
-    mean_us = F.floor(F.col("day_sum") * F.lit(day_us) / F.col("count")).cast("long")
+    mean_us = F.floor(F.col("d_sum") * F.lit(DAY_US) / F.col("d_count")).cast("long")
     return stats.select(
-        F.col("count").cast("long"),
+        F.col("d_count").cast("long").alias("count"),
         F.timestamp_micros(mean_us).alias("mean"),
-        ts(F.col("min_day").cast("double")).alias("min"),
-        ts(F.col("q")[0]).alias("p25"), ts(F.col("q")[1]).alias("p50"), ts(F.col("q")[2]).alias("p75"),
-        ts(F.col("max_day").cast("double")).alias("max"),
+        ts(F.col("d_min").cast("double")).alias("min"),
+        ts(F.col("d_q")[0]).alias("p25"), ts(F.col("d_q")[1]).alias("p50"), ts(F.col("d_q")[2]).alias("p75"),
+        ts(F.col("d_max").cast("double")).alias("max"),
     )
+
+
+def describe_dates(df: DataFrame, column: str) -> DataFrame:
+    """Count, mean, min, exact quartiles and max of a date column, each date
+    standing for its midnight UTC; mean and quartiles truncated to microseconds.
+
+    Quartile positions ``q * (n - 1)`` for q in 1/4, 1/2, 3/4 have fractions
+    that are exact in binary, so interpolating in days loses nothing.
+    """
+    return _date_report(df.agg(*_date_aggs(column)))
+
+
+# ------------------------------------------------------------ all in one scan
+
+def profile_all(df: DataFrame, numeric: list[str], date_column: str | None) -> dict[str, DataFrame]:
+    """Missing values, column profile, numeric and date summaries of ``df``
+    from a single scan; the one-row aggregate is materialised once and each
+    report is a projection of it."""
+    from kassa.config import cut_lineage
+
+    aggs = _null_aggs(df.schema) + _column_aggs(df.schema) + _numeric_aggs(numeric)
+    if date_column:
+        aggs += _date_aggs(date_column)
+    stats = cut_lineage(df.agg(*aggs))
+    out = {
+        "nulls": _null_report(stats, df.schema),
+        "columns": _column_report(stats, df.schema),
+        "numeric": _numeric_report(stats, numeric),
+    }
+    if date_column:
+        out["dates"] = _date_report(stats)
+    return out

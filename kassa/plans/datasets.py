@@ -45,18 +45,18 @@ def normalised_receipts(rows: DataFrame) -> DataFrame:
 
 
 def quality_report(rows: DataFrame) -> dict[str, DataFrame]:
-    """The checks a data team reviews before publishing the receipts."""
+    """The checks a data team reviews before publishing the receipts: invalid
+    date texts, duplicate rows, and (from one scan) missing values, column
+    types and numeric and date summaries of the normalised receipts."""
     dated = normalised_receipts(rows)
-    return {
+    report = {
         "invalid_dates": rows.where(F.col("invoice_date").isNotNull() & dmy_date("invoice_date").isNull()).select(
             "invoice_no", F.col("invoice_date").alias("invoice_date_text")
         ),
         "duplicates": profiling.count_duplicate_rows(rows),
-        "nulls": profiling.count_nulls(dated),
-        "columns": profiling.profile_columns(dated),
-        "numeric": profiling.describe_numeric(rows, ["age", "quantity", "price"]),
-        "dates": profiling.describe_dates(dated, "invoice_date"),
     }
+    report.update(profiling.profile_all(dated, ["age", "quantity", "price"], "invoice_date"))
+    return report
 
 
 def prepare_receipts(rows: DataFrame, export_path: str | None = None, report_path: str | None = None) -> DataFrame:

@@ -151,3 +151,18 @@ def test_monotonic_check_finds_a_decrease(spark, tmp_folder):
         .write.parquet(os.path.join(tmp_folder, "source_state_totals.parquet"))
     got = [tuple(r) for r in sales.changelog_monotonic_check(spark, tmp_folder).collect()]
     assert got == [(None, "x", 3, 11.0, 2, 12.0)]
+
+
+def test_profile_all_equals_the_single_profiles(spark, odd):
+    from kassa.plans.datasets import normalised_receipts
+    from kassa.sources import read_table
+
+    dated = normalised_receipts(read_table(spark, odd, "shopping_rows"))
+    together = profiling.profile_all(dated, ["age", "quantity", "price"], "invoice_date")
+    singles = {
+        "nulls": profiling.count_nulls(dated), "columns": profiling.profile_columns(dated),
+        "numeric": profiling.describe_numeric(dated, ["age", "quantity", "price"]),
+        "dates": profiling.describe_dates(dated, "invoice_date"),
+    }
+    for name, df in singles.items():
+        assert sorted(map(tuple, together[name].collect())) == sorted(map(tuple, df.collect())), name
