@@ -164,5 +164,8 @@ def test_profile_all_equals_the_single_profiles(spark, odd):
         "numeric": profiling.describe_numeric(dated, ["age", "quantity", "price"]),
         "dates": profiling.describe_dates(dated, "invoice_date"),
     }
+    from kassa.testing import compare
+
     for name, df in singles.items():
-        assert sorted(map(tuple, together[name].collect())) == sorted(map(tuple, df.collect())), name
+        # Partial aggregates merge in a different order; float sums may differ in the last digits.
+        assert compare(together[name], df.toPandas()) is None, name
