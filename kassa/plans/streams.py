@@ -190,22 +190,57 @@ def hourly_order_totals(messages: DataFrame, allowance: str = "21 days") -> Data
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "messages", "revenue")
 
 
-def _run_windows(spark, stream: DataFrame, keys: list[str], name: str, output_mode: str, trigger: str | None) -> DataFrame:
+def _run_windows(spark, stream: DataFrame, keys: list[str], name: str, output_mode: str, trigger: str | None,
+                 open_rows=None) -> DataFrame:
     """Run a windowed aggregate into a batch log and return its final rows.
 
     ``append`` emits each window once, after the lateness allowance has
-    passed; ``update`` re-emits changed windows every trigger so that a
-    bounded replay ends with every window, open ones included.  The log keeps
-    the latest emission per window either way.
+    passed; windows still open when a bounded replay ends are then read from
+    the query's checkpointed state (``open_rows`` maps the state store's
+    key/value rows to output rows).  ``update`` re-emits changed windows every
+    trigger instead.  The log keeps the latest emission per window either way.
     """
     folder = run_folder(spark, name)
-    run_to_keyed_log(stream, f"{folder}/log", f"{folder}/checkpoint", trigger=trigger, output_mode=output_mode)
-    return read_batch_log(spark, f"{folder}/log", keys)
+    checkpoint = f"{folder}/checkpoint"
+    run_to_keyed_log(stream, f"{folder}/log", checkpoint, trigger=trigger, output_mode=output_mode)
+    parts = []
+    try:
+        parts.append(read_batch_log(spark, f"{folder}/log", keys))
+    except ValueError:
+        pass
+    if output_mode == "append" and open_rows is not None and not trigger:
+        try:
+            parts.append(open_rows(spark.read.format("statestore").load(checkpoint)))
+        except Exception as err:  # a replay of an empty topic leaves no state
+            if "STDS_" not in str(err) and "does not exist" not in str(err):
+                raise
+    if not parts:
+        raise ValueError(f"{name}: the stream produced no rows")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _open_sum(value: str = "value") -> F.Column:
+    """A decimal sum from its aggregation buffer: null while nothing was added."""
+    return F.when(~F.col(f"{value}.isEmpty"), F.col(f"{value}.sum"))
+
+
+def _open_hourly(state: DataFrame) -> DataFrame:
+    return state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("messages"), _open_sum().cast("decimal(38,2)").alias("revenue"),
+    )
 
 
-def hourly_order_totals_stream(spark: SparkSession, tables_dir: str, output_mode: str = "update", trigger: str | None = None) -> DataFrame:
-    """Hourly order totals from the order stream, windows on creation time."""
-    out = _run_windows(spark, hourly_order_totals(_order_stream(spark, tables_dir)), ["window_start"], "hourly_order_totals", output_mode, trigger)
+def hourly_order_totals_stream(spark: SparkSession, tables_dir: str, output_mode: str = "append", trigger: str | None = None) -> DataFrame:
+    """Hourly order totals from the order stream, windows on creation time;
+    each window is written once, after the 21-day allowance has passed."""
+    out = _run_windows(
+        spark, hourly_order_totals(_order_stream(spark, tables_dir)), ["window_start"], "hourly_order_totals",
+        output_mode, trigger, open_rows=_open_hourly,
+    )
     return out.select("window_start", "window_end", "messages", "revenue")
 
 
@@ -221,9 +256,21 @@ def sliding_mall_sales(messages: DataFrame, allowance: str = "30 days") -> DataF
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "mall", "messages", "revenue")
 
 
-def sliding_mall_sales_stream(spark: SparkSession, tables_dir: str, output_mode: str = "update", trigger: str | None = None) -> DataFrame:
-    """Sliding one-hour mall revenue from the shopping stream."""
-    out = _run_windows(spark, sliding_mall_sales(_shopping_stream(spark, tables_dir)), ["window_start", "mall"], "sliding_mall_sales", output_mode, trigger)
+def _open_sliding(state: DataFrame) -> DataFrame:
+    return state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("key.mall").alias("mall"), F.col("value.count").alias("messages"),
+        _open_sum().cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def sliding_mall_sales_stream(spark: SparkSession, tables_dir: str, output_mode: str = "append", trigger: str | None = None) -> DataFrame:
+    """Sliding one-hour mall revenue from the shopping stream; finished windows
+    are appended once, open ones come from the checkpointed state at the end."""
+    out = _run_windows(
+        spark, sliding_mall_sales(_shopping_stream(spark, tables_dir)), ["window_start", "mall"], "sliding_mall_sales",
+        output_mode, trigger, open_rows=_open_sliding,
+    )
     return out.select("window_start", "window_end", "mall", "messages", "revenue")
 
 
