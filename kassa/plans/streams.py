@@ -325,16 +325,25 @@ def order_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None
 
 # ------------------------------------------------------------ sessions
 
-def order_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of each customer's orders: events closer than ``gap`` chain together."""
+def _order_events(messages: DataFrame) -> DataFrame:
     raw = F.col("value").cast("string")
     j, r = F.col("j"), F.col("_raw")
-    m = messages.select(raw.alias("_raw"), text_fields(raw, ["customer_id", "created_at", "total"]).alias("j")).select(
+    return messages.select(
+        "partition", "offset", raw.alias("_raw"), text_fields(raw, ["customer_id", "created_at", "total"]).alias("j")
+    ).select(
+        "partition", "offset",
         customer_key(field_text(j, r, "customer_id")).alias("customer_key"),
         order_time(field_text(j, r, "created_at")).alias("event_time"),
         field_amount(j, r, "total").alias("amount"),
     ).where(F.col("customer_key").isNotNull() & F.col("event_time").isNotNull())
-    s = m.groupBy("customer_key", F.session_window("event_time", gap)).agg(
+
+
+def order_sessions(messages: DataFrame, gap: str = "30 minutes", allowance: str = "21 days") -> DataFrame:
+    """Streaming sessions of each customer's orders: events closer than ``gap``
+    chain together.  In append mode a session is written once the watermark
+    (latest creation time minus ``allowance``) has passed its end."""
+    events = _order_events(messages).withWatermark("event_time", allowance)
+    s = events.groupBy("customer_key", F.session_window("event_time", gap)).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
     )
     return s.select(
@@ -343,19 +352,6 @@ def order_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     )
 
 
-def _order_events(messages: DataFrame) -> DataFrame:
-    raw = F.col("value").cast("string")
-    j, r = F.col("j"), F.col("_raw")
-    return messages.select(
-        "partition", "offset", raw.alias("_raw"), text_fields(raw, ["customer_id", "created_at", "total"]).alias("j")
-    ).select(
-        "partition", "offset",
-        customer_key(field_text(j, r, "customer_id")).alias("customer_key"),
-        order_time(field_text(j, r, "created_at")).alias("event_time"),
-        field_amount(j, r, "total").alias("amount"),
-    ).where(F.col("customer_key").isNotNull() & F.col("event_time").isNotNull())
-
-
 def customer_order_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Order sessions per customer over the whole order log.
 

@@ -410,3 +410,31 @@ def test_late_order_drops_match_a_replay(spark, tables):
         seen = t if seen is None else max(seen, t)
     got = {(r["partition"], r["offset"]) for r in streams.late_order_drops(spark, tables).collect()}
     assert got == want
+
+
+def test_session_windows_stream_emits_closed_sessions(spark, tmp_folder):
+    # Made-up order messages for the test: customer 1 orders at 10:00 and 10:20, then at 13:00.
+    inbox = os.path.join(tmp_folder, "inbox")
+    os.makedirs(inbox)
+    t = dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc)
+    _stage(spark, [_msg(0, '{"customer_id": 1, "created_at": "2024-01-01 10:00:00", "total": 1}', t),
+                   _msg(1, '{"customer_id": "1", "created_at": "2024-01-01 10:20:00", "total": "2"}', t)], inbox, "m0.parquet", 1_000)
+    _stage(spark, [_msg(2, '{"customer_id": 1, "created_at": "2024-01-01 13:00:00", "total": 4}', t)], inbox, "m1.parquet", 2_000)
+    from kassa.streaming import run_to_keyed_log
+
+    stream = read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1)
+    log, ckpt = os.path.join(tmp_folder, "log"), os.path.join(tmp_folder, "ckpt")
+    run_to_keyed_log(streams.order_sessions(stream, gap="30 minutes", allowance="1 hour"), log, ckpt, output_mode="append")
+    rows = [(r["customer_key"], _utc(r["session_start"]).hour, _utc(r["session_end"]).minute, r["messages"], r["revenue"])
+            for r in spark.read.parquet(log).collect()]
+    # The 10:00-10:50 session closes once the watermark (13:00 - 1 hour) passes it; 13:00 stays open.
+    assert rows == [(1, 10, 50, 2, Decimal("3.00"))]
+
+
+def test_enriched_stream_restart_writes_nothing_twice(spark, small, tmp_folder):
+    out, ckpt = os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "ckpt")
+    customers = spark.read.parquet(f"{small}/customer_rows.parquet")
+    for _ in range(2):
+        streams.start_enriched_orders(read_topic_files(spark, small, "order_topic.parquet"), customers, out, ckpt)
+    first = spark.read.parquet(out).count()
+    assert first == streams.enriched_order_stream(spark, small).count()
