@@ -352,14 +352,36 @@ def order_sessions(messages: DataFrame, gap: str = "30 minutes", allowance: str
     )
 
 
-def customer_order_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Order sessions per customer over the whole order log.
-
-    ``order_sessions`` is the streaming plan (session windows with a
-    watermark; append mode emits a session once it can no longer grow).  Over
-    the staged log the sessions are cut with ``session_starts``, which keeps
-    a customer with a large share of the orders spread over many tasks and
-    includes the sessions still open at the end of the log.
+def _open_sessions(state: DataFrame) -> DataFrame:
+    return state.select(
+        F.col("value.customer_key").alias("customer_key"), F.col("value.session_window.start").alias("session_start"),
+        F.col("value.session_window.end").alias("session_end"), F.col("value.count").alias("messages"),
+        _open_sum().cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def customer_order_sessions(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
+    """Order sessions per customer from the order stream.
+
+    Session windows run in append mode: a session is written once the
+    watermark has passed its end; sessions still open when the replay ends
+    are read from the checkpointed state.  Each micro-batch holds a bounded
+    slice of a customer's orders.
+    """
+    out = _run_windows(
+        spark, order_sessions(_order_stream(spark, tables_dir)), ["customer_key", "session_start"],
+        "customer_order_sessions", "append", trigger, open_rows=_open_sessions,
+    )
+    return out.select("customer_key", "session_start", "session_end", "messages", "revenue")
+
+
+def order_log_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """The same sessions computed from the stored order log in batch.
+
+    ``session_starts`` numbers the events in (customer, time) order with a
+    distributed numbering and finds session starts with a distributed running
+    maximum, so a customer with a large share of all orders is spread over
+    many tasks instead of one.
     """
     from kassa.operators.sessions import session_starts
     from kassa.sources import read_topic_table
@@ -373,7 +395,6 @@ def customer_order_sessions(spark: SparkSession, tables_dir: str, gap_seconds: i
     ).drop("session")
 
 
-
 # ------------------------------------------------------------ running mall sales
 
 def running_mall_sales(messages: DataFrame) -> DataFrame:
@@ -442,6 +463,7 @@ def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 36
 
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = [
+    "order_log_sessions",
     "mall_running_sales",
     "shopping_ingest",
     "order_archive",

@@ -167,9 +167,10 @@ def test_customer_order_sessions_matches_reference(spark, tables):
             n += 1
             if a is not None:
                 rev = (rev or Decimal(0)) + a
-    got = {(r["customer_key"], _utc(r["session_start"])): (_utc(r["session_end"]), r["messages"], r["revenue"])
-           for r in streams.customer_order_sessions(spark, tables).collect()}
-    assert got == want
+    for job in (streams.customer_order_sessions, streams.order_log_sessions):
+        got = {(r["customer_key"], _utc(r["session_start"])): (_utc(r["session_end"]), r["messages"], r["revenue"])
+               for r in job(spark, tables).collect()}
+        assert got == want, job.__name__
 
 
 def test_shopping_ingest_keeps_every_message(spark, small):
