@@ -338,24 +338,32 @@ def _order_events(messages: DataFrame) -> DataFrame:
     ).where(F.col("customer_key").isNotNull() & F.col("event_time").isNotNull())
 
 
-def order_sessions(messages: DataFrame, gap: str = "30 minutes", allowance: str = "21 days") -> DataFrame:
-    """Streaming sessions of each customer's orders: events closer than ``gap``
-    chain together.  In append mode a session is written once the watermark
-    (latest creation time minus ``allowance``) has passed its end."""
+def order_sessions(messages: DataFrame, gap_seconds: int = 1800, allowance: str = "21 days") -> DataFrame:
+    """Streaming sessions of each customer's orders: each next order less than
+    ``gap_seconds`` after the previous one stays in the session.  In append
+    mode a session is written once the watermark (latest creation time minus
+    ``allowance``) has passed its end.
+
+    Spark's session windows merge events exactly one gap apart; the window
+    gap is therefore one microsecond (the timestamp resolution) shorter, and
+    the microsecond is added back to the session end.
+    """
     events = _order_events(messages).withWatermark("event_time", allowance)
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     s = events.groupBy("customer_key", F.session_window("event_time", gap)).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
     )
     return s.select(
         "customer_key", F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"), "messages", "revenue",
+        (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "messages", "revenue",
     )
 
 
 def _open_sessions(state: DataFrame) -> DataFrame:
     return state.select(
         F.col("value.customer_key").alias("customer_key"), F.col("value.session_window.start").alias("session_start"),
-        F.col("value.session_window.end").alias("session_end"), F.col("value.count").alias("messages"),
+        (F.col("value.session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        F.col("value.count").alias("messages"),
         _open_sum().cast("decimal(38,2)").alias("revenue"),
     )
 

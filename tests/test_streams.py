@@ -425,7 +425,7 @@ def test_session_windows_stream_emits_closed_sessions(spark, tmp_folder):
 
     stream = read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1)
     log, ckpt = os.path.join(tmp_folder, "log"), os.path.join(tmp_folder, "ckpt")
-    run_to_keyed_log(streams.order_sessions(stream, gap="30 minutes", allowance="1 hour"), log, ckpt, output_mode="append")
+    run_to_keyed_log(streams.order_sessions(stream, gap_seconds=1800, allowance="1 hour"), log, ckpt, output_mode="append")
     rows = [(r["customer_key"], _utc(r["session_start"]).hour, _utc(r["session_end"]).minute, r["messages"], r["revenue"])
             for r in spark.read.parquet(log).collect()]
     # The 10:00-10:50 session closes once the watermark (13:00 - 1 hour) passes it; 13:00 stays open.
@@ -439,3 +439,13 @@ def test_enriched_stream_restart_writes_nothing_twice(spark, small, tmp_folder):
         streams.start_enriched_orders(read_topic_files(spark, small, "order_topic.parquet"), customers, out, ckpt)
     first = spark.read.parquet(out).count()
     assert first == streams.enriched_order_stream(spark, small).count()
+
+
+def test_orders_exactly_one_gap_apart_start_a_new_session(spark):
+    # Made-up order messages for the test: 10:00, 10:30 (exactly one gap later), 10:59:59.
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [_msg(i, '{"customer_id": 5, "created_at": "2024-01-01 %s", "total": 1}' % c, t)
+            for i, c in enumerate(["10:00:00", "10:30:00", "10:59:59"])]
+    sessions = streams.order_sessions(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()
+    got = sorted((_utc(r["session_start"]).strftime("%H:%M:%S"), _utc(r["session_end"]).strftime("%H:%M:%S"), r["messages"]) for r in sessions)
+    assert got == [("10:00:00", "10:30:00", 1), ("10:30:00", "11:29:59", 2)]
