@@ -18,24 +18,26 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs keep stream checkpoints, sink tables and lineage cuts below it.  When
-    the setting is missing on a local session (tests, a laptop) a fresh folder
-    is created and registered; on a cluster a missing setting is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    Jobs keep stream checkpoints, sink tables and lineage cuts below it.  The
+    setting is read from the session.  When it is missing on a local session
+    (tests, a laptop) a fresh folder is registered as the context's checkpoint
+    folder; on a cluster a missing setting is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a shared folder before running kassa jobs on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="kassa-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(
+            f"set {CHECKPOINT_CONF} to a shared folder before running kassa jobs on a cluster"
+        )
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kassa-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
