@@ -65,11 +65,17 @@ def store_order():
     return [F.col("_timestamp"), F.col("_partition"), F.col("_offset")]
 
 
-def start_order_archive(messages: DataFrame, store_path: str, quarantine_path: str, checkpoint: str, trigger: str | None = None):
+def start_order_archive(
+    messages: DataFrame, store_path: str, quarantine_path: str, checkpoint: str, trigger: str | None = None,
+    compact_every: int | None = None, base: DataFrame | None = None,
+):
     """Upsert order messages into the keyed store by ``order_id``.
 
     Each micro-batch keeps its latest message per order id and lands in the
     store's log; messages without an order id go to a quarantine folder.
+    With ``compact_every``, every that many batches the store is compacted
+    into a snapshot (over ``base``, the archive it started from), so reading
+    the current store never scans the whole history.
     """
     parsed = parsed_order_messages(messages)
 
@@ -86,6 +92,8 @@ def start_order_archive(messages: DataFrame, store_path: str, quarantine_path: s
         write_batch_partition(latest, store_path, batch_id)
         rejected = batch.where(~F.col("is_object") | F.col("order_id").isNull()).select("partition", "offset", "timestamp")
         write_batch_partition(rejected, quarantine_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_order_store(batch.sparkSession, store_path, base)
 
     return run_micro_batches(parsed, write, checkpoint, trigger=trigger, output_mode="append")
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHOPPING_TRIGGER = "5 seconds"
 ORDERS_TRIGGER = "15 seconds"
+# Micro-batches between snapshots of the order store (one an hour at 15 seconds).
+COMPACT_EVERY = 240
 
 
 def _messages(spark: SparkSession, topic: str, servers: str | None, files: str | None, pattern: str) -> DataFrame:
@@ -56,7 +58,7 @@ def start_orders_service(
         customers = spark.read.parquet(customers_path).select("id", "source", "state")
     archive = start_order_archive(
         _messages(spark, "orders", servers, files, pattern), f"{root}/order_store", f"{root}/order_quarantine",
-        f"{root}/checkpoints/order_store", trigger=trigger,
+        f"{root}/checkpoints/order_store", trigger=trigger, compact_every=COMPACT_EVERY,
     )
     totals = start_sales_stream(
         _messages(spark, "orders", servers, files, pattern), customers, f"{root}/sales_changelog",

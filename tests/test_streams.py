@@ -449,3 +449,18 @@ def test_orders_exactly_one_gap_apart_start_a_new_session(spark):
     sessions = streams.order_sessions(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()
     got = sorted((_utc(r["session_start"]).strftime("%H:%M:%S"), _utc(r["session_end"]).strftime("%H:%M:%S"), r["messages"]) for r in sessions)
     assert got == [("10:00:00", "10:30:00", 1), ("10:30:00", "11:29:59", 2)]
+
+
+def test_order_archive_compacts_on_schedule(spark, tmp_folder):
+    # Made-up order messages for the test, one file per micro-batch.
+    inbox = os.path.join(tmp_folder, "inbox")
+    os.makedirs(inbox)
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(3):
+        _stage(spark, [_msg(i, '{"order_id": "%d", "total": "1.00"}' % (i % 2), t + dt.timedelta(seconds=i))], inbox, f"m{i}.parquet", 1_000 + i)
+    store = os.path.join(tmp_folder, "store")
+    stream = read_topic_files(spark, inbox, "m*.parquet", max_files_per_trigger=1)
+    streams.start_order_archive(stream, store, os.path.join(tmp_folder, "q"), os.path.join(tmp_folder, "ck"), compact_every=2)
+    assert os.path.isdir(os.path.join(tmp_folder, "store.snapshots", "upto=1"))
+    current = sorted((r["order_id"], r["total"]) for r in streams.read_order_store(spark, store, None).collect())
+    assert current == [("0", "1.00"), ("1", "1.00")]
