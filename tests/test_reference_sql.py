@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from kassa.plans.sql import reference_sql
+from kassa.plans.reference import reference_sql
 from kassa.testing import compare, duckdb_result
 
 MODULES = ["customers", "datasets", "messages", "orders", "receipts", "sales"]
