@@ -219,3 +219,19 @@ def test_shopping_stream_quality_by_hour(spark, tables):
     got = {_utc(r["hour"]): (r["messages"], r["unparseable"], r["resent"], r["late"])
            for r in messages.shopping_stream_quality_by_hour(spark, tables).collect()}
     assert got == want
+
+
+def test_quarantine_flags_payloads_that_are_not_utf8(spark, tmp_folder):
+    import os
+
+    from kassa.schemas import TOPIC_SCHEMA
+
+    # Made-up messages for the test: a well-formed receipt and one with a broken UTF-8 byte.
+    good = ('{"invoice_no": "I1", "customer_id": "C1", "gender": "Female", "age": 30, "category": "Books", "quantity": 1, '
+            '"price": 1.5, "payment_method": "Cash", "invoice_date": "2022-08-05", "shopping_mall": "Mall"}').encode()
+    bad = good.replace(b'"Mall"', b'"Mall\xff"')
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, good, "shopping", 0, 0, ts, 0), (None, bad, "shopping", 0, 1, ts, 0)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(os.path.join(tmp_folder, "shopping_topic.parquet"))
+    got = {r["offset"]: r["reason"] for r in messages.shopping_message_quarantine(spark, tmp_folder).collect()}
+    assert got == {1: "unparseable"}
