@@ -235,3 +235,14 @@ def test_quarantine_flags_payloads_that_are_not_utf8(spark, tmp_folder):
     spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(os.path.join(tmp_folder, "shopping_topic.parquet"))
     got = {r["offset"]: r["reason"] for r in messages.shopping_message_quarantine(spark, tmp_folder).collect()}
     assert got == {1: "unparseable"}
+
+
+def test_parsers_read_a_non_utf8_payload_as_no_object(spark):
+    from kassa.operators.records import parse_json_strings, parse_json_typed
+
+    # Made-up payloads for the test: the second has a broken UTF-8 byte.
+    df = spark.createDataFrame([(b'{"a": "x"}',), (b'{"a": "x\xff"}',)], "value binary")
+    typed = parse_json_typed(df, {"a": "string"}).collect()
+    text = parse_json_strings(df, ["a"]).collect()
+    assert [(r.is_object, r.a) for r in typed] == [(True, "x"), (False, None)]
+    assert [(r.is_object, r.a) for r in text] == [(True, "x"), (False, None)]
