@@ -198,7 +198,7 @@ def _cells(docs: DataFrame, sketched: DataFrame, routes: DataFrame, size: int) -
             yield rows.filter(pa.array(same))
 
     return (
-        docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+        docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")  # the same plan at every size
         .select("cell", "chunks", "chunk", "node", "text")
         .mapInArrow(sets, "cell long, chunks int, chunk int, node long, shingles binary")
     )
@@ -283,11 +283,14 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     an id and are copies of each other, one stays.
     """
     groups = saved(similar_documents(docs), "groups")
-    drop = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(drop, "doc_id", "left_anti")
-    repeated = saved(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    marks = groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") <> F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
+    )
+    marks = saved(marks.where("copy or repeated").withColumnRenamed("doc_id", "marked_id"), "marks")
+    joined = docs.join(marks.hint("merge"), docs["doc_id"] == marks["marked_id"], "left")
+    mark = [marks[c] for c in marks.columns]
+    once = joined.where(marks["repeated"] & ~marks["copy"]).drop(*mark).dropDuplicates(["doc_id", "text"])
+    return joined.where(marks["marked_id"].isNull()).drop(*mark).unionByName(once)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
