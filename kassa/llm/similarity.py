@@ -284,7 +284,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     groups = saved(similar_documents(docs), "groups")
     marks = groups.where("doc_id is not null").groupBy("doc_id").agg(
-        F.max(F.col("doc_id") <> F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
+        F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated")
     )
     marks = saved(marks.where("copy or repeated").withColumnRenamed("doc_id", "marked_id"), "marks")
     joined = docs.join(marks.hint("merge"), docs["doc_id"] == marks["marked_id"], "left")
