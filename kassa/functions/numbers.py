@@ -33,7 +33,8 @@ def customer_key(c: Column | str) -> Column:
     Text that is not a plain decimal number (``guest``, blanks) gives null.
     """
     t = clean_text(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(38,6)").try_cast("bigint"))
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)  # the text up to its point; nothing there is a zero
+    return F.when(t.rlike(PLAIN_DECIMAL), F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
 
 
 def line_total(price: Column | str, quantity: Column | str) -> Column:

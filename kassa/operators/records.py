@@ -16,7 +16,7 @@ from kassa.functions.text import clean_text
 from kassa.schemas import ORDER_FIELDS, SHOPPING_KINDS
 
 
-def _utf8_text(column: str) -> Column:
+def utf8_text(column: str) -> Column:
     """The payload as text when it is valid UTF-8; other bytes read as no payload."""
     text = F.col(column).cast("string")
     return F.when(F.is_valid_utf8(text), text)
@@ -37,7 +37,7 @@ def parse_json_typed(df: DataFrame, kinds: dict[str, str] | None = None, column:
     ``is_object`` false; the other columns of ``df`` are kept.
     """
     kinds = kinds or SHOPPING_KINDS
-    staged = df.withColumn("_raw", _utf8_text(column)).withColumn("_j", typed_fields(F.col("_raw"), kinds))
+    staged = df.withColumn("_raw", utf8_text(column)).withColumn("_j", typed_fields(F.col("_raw"), kinds))
     j, r = F.col("_j"), F.col("_raw")
 
     def read(f: str, kind: str):
@@ -64,7 +64,7 @@ def parse_json_strings(df: DataFrame, fields: list[str] | None = None, column: s
     numbers exactly as written, true/false as text; null, a bare NaN or a
     missing key give null.  The other columns of ``df`` are kept."""
     fields = fields or ORDER_FIELDS
-    staged = df.withColumn("_raw", _utf8_text(column))
+    staged = df.withColumn("_raw", utf8_text(column))
     staged = staged.withColumn("_j", text_fields(F.col("_raw"), fields))
     keep = [c for c in df.columns if c != column]
     return staged.select(

@@ -291,15 +291,15 @@ def duplicate_invoice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ approximate
 
 def approx_distinct_customers_by_mall_day(spark: SparkSession, tables_dir: str, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct customers per sale date and mall (HLL sketch).
+    """Estimated distinct customers per sale date and mall (theta sketch).
 
     ``lg_k = 12`` gives a relative standard error of about 1.6%; the sketch
-    counts exactly while it holds few values, and sketches merge across
+    counts exactly up to 4,096 values, and sketches merge across
     map-side partial aggregates, so no customer list is ever shuffled.
     """
     r = with_receipt_measures(_rows(spark, tables_dir).select("invoice_date", "shopping_mall", "customer_id"))
     return r.where(F.col("sale_date").isNotNull()).groupBy("sale_date", "mall").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers")
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_k)).alias("customers")
     )
 
 

@@ -15,22 +15,23 @@ from pyspark.sql import functions as F
 from kassa.config import run_folder
 from kassa.functions import customer_key, norm_label, order_time, utc_date
 from kassa.functions.json import field_amount, field_text, text_fields
+from kassa.operators.records import utf8_text
 from kassa.plans.sales import join_customers
 from kassa.plans.views import customer_rows, enrich_receipts, parsed_order_messages, parsed_shopping_messages
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS
 from kassa.sinks import read_keyed_store, stamp_batch_id, write_batch_partition
-from kassa.sources import read_table, read_topic_files
+from kassa.sources import read_table, stream_topic_table
 from kassa.streaming import read_batch_log, run_micro_batches, run_to_keyed_log
 
 FACT_COLUMNS = SHOPPING_FIELDS + ["batch_id", "total", "day_of_week"]
 
 
 def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_files(spark, tables_dir, "order_topic.parquet", min_partitions=spark.sparkContext.defaultParallelism)
+    return stream_topic_table(spark, tables_dir, "order_topic")
 
 
 def _shopping_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_files(spark, tables_dir, "shopping_topic.parquet", min_partitions=spark.sparkContext.defaultParallelism)
+    return stream_topic_table(spark, tables_dir, "shopping_topic")
 
 
 # ------------------------------------------------------------ receipts fact table
@@ -187,7 +188,7 @@ def enriched_order_stream(spark: SparkSession, tables_dir: str, trigger: str | N
 
 def hourly_order_totals(messages: DataFrame, allowance: str = "21 days") -> DataFrame:
     """Streaming order count and revenue per hour of order creation."""
-    raw = F.col("value").cast("string")
+    raw = utf8_text("value")
     m = messages.select(raw.alias("_raw"), text_fields(raw, ["created_at", "total"]).alias("j")).select(
         order_time(field_text(F.col("j"), F.col("_raw"), "created_at")).alias("event_time"),
         field_amount(F.col("j"), F.col("_raw"), "total").alias("amount"),
@@ -334,7 +335,7 @@ def order_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None
 # ------------------------------------------------------------ sessions
 
 def _order_events(messages: DataFrame) -> DataFrame:
-    raw = F.col("value").cast("string")
+    raw = utf8_text("value")
     j, r = F.col("j"), F.col("_raw")
     return messages.select(
         "partition", "offset", raw.alias("_raw"), text_fields(raw, ["customer_id", "created_at", "total"]).alias("j")
@@ -458,7 +459,7 @@ def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 36
     from kassa.operators.ranking import with_running_max
     from kassa.sources import read_topic_table
 
-    raw = F.col("value").cast("string")
+    raw = utf8_text("value")
     j, r = F.col("j"), F.col("_raw")
     m = read_topic_table(spark, tables_dir, "order_topic").select(
         "partition", "offset", "timestamp", raw.alias("_raw"), text_fields(raw, ["order_id", "created_at"]).alias("j")

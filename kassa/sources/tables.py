@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.config import table_path
 
-# Text pandas-style readers treat as missing; passed to Spark's CSV reader so
-# that a CSV load gives the same nulls.
-DEFAULT_NULL_VALUES = ["", "NA", "N/A", "NaN", "nan", "null", "NULL"]
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than the
-    cluster has cores (one small file, one row group) so that per-row work
-    such as JSON parsing runs on all of them.  Inputs that already have
-    enough partitions, as large tables do, are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+# Text that a CSV export writes for a missing value.
+MISSING = ["", "NA", "N/A", "NaN", "nan", "null", "NULL"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in ``tables_dir``, spread over the cores."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """The Parquet table ``name`` in ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_csv(
@@ -37,9 +25,15 @@ def read_csv(
     reader = spark.read.option("header", True)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    return _without_missing(reader.option("inferSchema", True).csv(path) if schema is None else reader.schema(schema).csv(path))
+
+
+def _without_missing(df: DataFrame) -> DataFrame:
+    """Null for text that marks a missing value, and for numbers read from it."""
+    kinds = {f.name: f.dataType for f in df.schema}
+    text = {c: F.when(~F.trim(df[f"`{c}`"]).isin(MISSING), df[f"`{c}`"]) for c, k in kinds.items() if isinstance(k, T.StringType)}
+    real = {c: F.when(~F.isnan(df[f"`{c}`"]), df[f"`{c}`"]) for c, k in kinds.items() if isinstance(k, (T.DoubleType, T.FloatType))}
+    return df.withColumns(text | real)
 
 
 def read_csv_positional(
@@ -50,9 +44,8 @@ def read_csv_positional(
     A file with a different number of columns is an error, so a shifted export
     is never published under the wrong names.
     """
-    df = read_csv(spark, path, schema=None) if schema is None else (
-        spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(path)
-    )
-    if len(df.columns) != len(columns):
-        raise ValueError(f"{path}: expected {len(columns)} columns, found {len(df.columns)}: {df.columns}")
+    found = spark.read.option("header", True).csv(path).columns  # reads the header alone
+    if len(found) != len(columns):
+        raise ValueError(f"{path}: expected {len(columns)} columns, found {len(found)}: {found}")
+    df = read_csv(spark, path) if schema is None else _without_missing(spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(path))
     return df.toDF(*columns)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kassa.config import table_path
 from kassa.schemas import TOPIC_SCHEMA
 
+FILES_PER_BATCH = 256  # part files that one micro-batch of a stored topic takes at most
+
 
 def read_topic(
     spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
@@ -34,25 +36,23 @@ def read_topic(
 
 def read_topic_files(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream staged message files (Parquet with the Kafka envelope) from ``folder``.
 
     Files whose names match ``pattern`` are taken in modification-time order;
-    ``max_files_per_trigger`` bounds each micro-batch.  ``min_partitions``
-    round-robins each micro-batch over that many tasks, for staged files too
-    few to keep the cores busy (Kafka's ``minPartitions`` does this for
-    topics).
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
-    return stream.repartition(min_partitions) if min_partitions else stream
+    return reader.parquet(folder)
+
+
+def stream_topic_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the stored topic ``name``, whether it is one file or a folder of part files."""
+    return read_topic_files(spark, table_path(tables_dir, name) + "*", max_files_per_trigger=max_files_per_trigger)
 
 
 def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A topic's messages as a bounded table (for audits and replays)."""
-    from kassa.sources.tables import spread
-
-    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name)))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name))

@@ -11,6 +11,7 @@ like.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -39,17 +40,17 @@ def run_micro_batches(
 def fan_out(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait for several queries fed by one source; any failure surfaces.
 
-    Each query keeps its own offsets and state.  Unlike waiting on one handle,
-    an exception in any of them is raised here.
+    Each query keeps its own offsets and state.  An exception in any of them is
+    raised here at once, however long the others keep running.  After
+    ``timeout_s`` seconds the queries still running are left to run.
     """
-    for q in queries:
-        if timeout_s is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout_s)
-        err = q.exception()
-        if err is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed: {err}")
+    running, began = list(queries), time.monotonic()
+    while running and (timeout_s is None or time.monotonic() - began < timeout_s):
+        for q in [q for q in running if not q.isActive]:
+            if (err := q.exception()) is not None:
+                raise RuntimeError(f"stream {q.name or q.id} failed: {err}")
+            running.remove(q)
+        time.sleep(0.1 if running else 0)
 
 
 def run_to_keyed_log(
