@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from kassa.config import table_path
 from kassa.llm.frames import spans, split_words, text_slices
 
-WORD_TABLE_SIZE = 600_000  # words that a task remembers at most
+WORD_TABLE_SIZE = 250_000  # words that a task remembers at most
 
 
 def read_tokenizer(path: str | None = None) -> str:

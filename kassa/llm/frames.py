@@ -14,7 +14,7 @@ from kassa.config import run_folder
 
 # Text is handled in slices of about this many bytes, so that a worker's memory
 # depends on neither the batch size nor the length of its documents.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
