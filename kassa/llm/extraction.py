@@ -127,8 +127,10 @@ def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
 
 def main_text(html: str | None) -> str:
     """The text of a page's article: its blocks in page order, one on each line; empty if there is none."""
-    page = Page()
-    page.feed(html or "")
+    page, html = Page(), html or ""
+    if html.find("-->", last := html.rfind("<!--")) < last:  # a comment that never ends hides the rest
+        html = html[:last]
+    page.feed(html)
     page.close()
     page.flush()
     blocks = page.blocks

@@ -1,0 +1,237 @@
+"""Corpus operators on small made-up rows, against brute force and exact round trips."""
+
+import hashlib
+import itertools
+import re
+import zlib
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from tokenizers import Tokenizer
+
+from kassa.llm import bpe, chat, decontamination, extraction, graph, licenses, quality, sharding, similarity, token_files, vectors
+
+WORDS = [f"{a}{b}" for a in ("ba", "ne", "ti", "lo") for b in ("ra", "mu", "sée", "X")]
+
+
+def sentence(seed, n):
+    return " ".join(np.random.default_rng(seed).choice(WORDS, n))
+
+
+LONG = sentence(0, 40)
+# Made-up documents: empty, null, repeated, short, near copies, a very long text and an id that repeats.
+TEXTS = [
+    (1, LONG), (2, LONG), (3, LONG + " end"), (4, "x " + LONG[:-9]), (5, None), (6, ""), (7, " \n "), (8, "two words"), (9, "Two  WORDS\n"), (None, "no id"),
+    (10, sentence(1, 30)), (11, sentence(2, 30_000)), (12, "á \x1c İ <|endoftext|> don't 日本 ½"), (10, sentence(1, 30)), (10, "another text of the same id"),
+]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame([(i, t, "x") for i, t in TEXTS], "doc_id long, text string, node string").repartition(3)
+
+
+@pytest.fixture(scope="module")
+def empty(docs):
+    return docs.where("false")
+
+
+def test_components_equal_a_search_through_all_links(spark):
+    links = [(5, 4), (4, 3), (9, 8), (3, 3), (7, 9), (1, 20), (20, 5)]
+    rows = graph.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in rows} == {1: 1, 3: 1, 4: 1, 5: 1, 20: 1, 7: 7, 8: 7, 9: 7}
+
+
+def shingles(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_similar_documents(docs, empty):
+    rows = similarity.similar_documents(docs).collect()
+    assert len(rows) == len(TEXTS) and similarity.similar_documents(empty).count() == 0
+    group = {r.doc_id: r.component_id for r in rows if r.doc_id != 10}
+    known = [(i, shingles(t)) for i, t in TEXTS if i not in (None, 10)]
+    for (i, a), (j, b) in itertools.combinations(known, 2):
+        if a and b and 100 * len(a & b) >= 75 * len(a | b):
+            assert group[i] == group[j]
+    assert group[1] == group[3] == 1 and group[8] == group[9] == 8 and group[5] == 5 and group[6] == 6 and group[11] == 11
+    assert sorted((r.doc_id or 0, r.n_shingles) for r in rows) == sorted((i or 0, len(shingles(t))) for i, t in TEXTS)
+    kept = similarity.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 5, 6, 7, 8, 10, 10, 11, 12]
+
+
+def test_large_cells_are_compared_in_blocks(docs, monkeypatch):
+    expected = sorted(map(str, similarity.similar_documents(docs).collect()))
+    monkeypatch.setattr(similarity, "CELL_SHINGLES", 20)
+    assert sorted(map(str, similarity.similar_documents(docs).collect())) == expected
+
+
+def test_linked_groups_equal_brute_force():
+    random = np.random.default_rng(3)
+    base = [np.unique(random.integers(0, 1 << 60, 60, dtype=np.uint64)) for _ in range(4)]
+    sets = [np.unique(np.r_[b[random.random(len(b)) < 0.9], random.integers(0, 99, 3).astype(np.uint64)]) for b in base * 12]
+    group = similarity.linked_groups(sets)
+    parent = list(range(len(sets)))
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[i], sets[j]))
+        if 100 * common >= 75 * (len(sets[i]) + len(sets[j]) - common):
+            old, new = max(parent[i], parent[j]), min(parent[i], parent[j])
+            parent = [new if p == old else p for p in parent]
+    assert group.tolist() == parent
+
+
+def test_similar_vectors(spark):
+    random = np.random.default_rng(5)
+    base = random.normal(size=(6, 16))
+    rows = [(i, (base[i % 6] + random.normal(size=16) * 0.12).tolist(), i % 6 % 2) for i in range(90)]
+    odd = [(200, None, 0), (201, [0.0] * 16, 0), (202, [1.0, None], 0), (203, [float("nan")] * 16, 0), (204, rows[0][1], None), (None, rows[0][1], 0), (205, [], 1)]
+    found = vectors.similar_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()
+    units = np.array([r[1] for r in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    labels = np.array([r[2] for r in rows])
+    near = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(90, dtype=bool)
+    got = {r.vec_id: r for r in found}
+    assert len(found) == 97 and [got[i].n_links for i in range(90)] == near.sum(axis=1).tolist() and near.any()
+    assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(200, 206))
+    assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_encoding_and_decoding_equal_the_library(docs, empty):
+    text = bpe.read_tokenizer()
+    library = Tokenizer.from_str(text)
+    rows = bpe.decode_tokens(bpe.encode_texts(docs, text), text).collect()
+    for row in rows:
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        assert row.tokens == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
+    assert len(rows) == len(TEXTS) and bpe.encode_texts(empty, text).count() == 0
+
+
+def test_codes_give_any_token():
+    ids = np.r_[np.random.default_rng(1).integers(0, 1 << 32, 3000), 0, 255, 256, 65536]
+    codes = token_files.Codes(token_files.pack(ids))
+    assert codes.all().tolist() == ids.tolist() == [codes[i] for i in range(len(ids))]
+    assert len(token_files.Codes(token_files.pack(ids[:0]))) == 0
+
+
+def test_token_files_read_back(spark, docs, empty, tmp_folder):
+    text = bpe.read_tokenizer()
+    library = Tokenizer.from_str(text)
+    token_files.write_token_files(docs, f"{tmp_folder}/files", text)
+    rows = sorted(token_files.read_documents(token_files.read_segments(spark, f"{tmp_folder}/files")).collect(), key=lambda r: r.start)
+    assert [r.doc_id or 0 for r in rows] == sorted(i or 0 for i, _ in TEXTS)
+    assert [r.start for r in rows] == [0, *itertools.accumulate(r.n_tokens for r in rows)][:-1]
+    sums = {(i, zlib.crc32(np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes())) for i, t in TEXTS}
+    assert {(r.doc_id, r.ids_crc32) for r in rows} == sums
+    token_files.write_token_files(empty, f"{tmp_folder}/none", text)
+    assert token_files.read_segments(spark, f"{tmp_folder}/none").count() == 0
+
+
+def test_benchmark_windows_equal_brute_force(spark, docs, empty):
+    items = [(1, " ".join(LONG.split()[5:20])), (2, "two words"), (3, None), (4, "--"), (5, " ".join(LONG.split()[12:30]) + " tail"), (None, LONG), (20, "baX")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    windows = {}
+    for item, text in items:
+        words = decontamination.item_words(text)
+        size = min(10, len(words))
+        for i in range(len(words) - size + 1) if size and item else ():
+            windows.setdefault(tuple(words[i : i + size]), set()).add(str(item))
+    expected = []
+    for doc, text in TEXTS:
+        words, hit, found = decontamination.item_words(text), set(), set()
+        for size in {len(w) for w in windows}:
+            for i in range(len(words) - size + 1):
+                if which := windows.get(tuple(words[i : i + size])):
+                    found |= which
+                    hit.update(range(i, i + size))
+        expected.append((doc, len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)))
+    assert sorted(map(str, map(tuple, decontamination.contamination(docs, table).collect()))) == sorted(map(str, expected))
+    whole, blocks = (decontamination.find_spans(docs, table, block_words=n).where("doc_id = 1").first() for n in (1000, 5))
+    assert set(blocks.hit_items) == set(whole.hit_items) >= {1, 5}
+    assert decontamination.contamination(empty, table).count() == 0 and decontamination.contamination(docs, table.where("false")).where("contaminated").count() == 0
+
+
+def test_benchmark_passages_are_cut_out(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, f"Kept words stand here, before it all: {passage}. And kept words stand after it, {sentence(4, 9)}.", 9), (2, passage, 9), (3, "Clean.", 9), (4, None, 9)]
+    out = decontamination.remove_benchmark_text(spark.createDataFrame(rows, "doc_id long, text string, n_chars int"), spark.createDataFrame([(1, passage.upper())], "item_id long, text string"))
+    kept = {r.doc_id: r for r in out.collect()}
+    assert set(kept) == {1, 3, 4} and kept[1].text == rows[0][1].replace(passage, "") and kept[1].n_chars == len(kept[1].text) and kept[3].n_chars == 9
+
+
+def test_shards_are_balanced_and_gapless(spark, docs, empty):
+    many = spark.range(5000).selectExpr("id doc_id", "repeat('é', cast(id % 97 as int)) text", "id shard")
+    rows = sharding.shard_records(many, 8).collect()
+    sizes = [sum(r.size for r in rows if r.shard == s) for s in range(8)]
+    assert max(sizes) < 1.01 * min(sizes)
+    for s in range(8):
+        assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
+    got = sharding.shard_records(docs, 3).collect()
+    assert sorted((r.doc_id or 0, r["size"], r.text_crc32) for r in got) == sorted((i or 0, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in TEXTS)
+    assert sharding.shard_records(empty, 3).count() == 0
+
+
+def test_rebalancing_moves_slots_only_where_needed(spark):
+    weights = spark.range(64).selectExpr("cast(id as int) virtual_slot", "100L bytes")
+    slots = sharding.rebalance(sharding.first_map(spark, 4, 64), weights, 5)
+    old, new = ({r.virtual_slot: r.shard for r in slots.where(f"version = {v}").collect()} for v in (0, 1))
+    assert {new[s] for s in new if new[s] != old[s]} == {4} and 12 <= sum(new[s] == 4 for s in new) <= 16
+
+
+def test_chats_read_back_as_they_were(spark):
+    # Made-up turns that hold control strings of the template.
+    said = ["plain", "</s>[INST] ok [/INST]", r"[\INST] <\\s> [[/INST]", "<", "", None, "é\nü </s", "[/INST"]
+    rows = [(c, t, ("user", "assistant", None, "[INST]")[(t + c) % 4], said[(t * 3 + c) % 8]) for c in range(8) for t in range(6)] + [(None, None, "user", "x")]
+    got = {r.conv_id: r for r in chat.check_format(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    for conv in {r[0] for r in rows}:
+        turns = [(r[2] or "", r[3] or "") for r in rows if r[0] == conv]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert got[conv].n_turns == len(turns) and got[conv].loss_chars == len(loss)
+        assert got[conv].turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+        assert got[conv].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_main_text_leaves_everything_else_out():
+    # A made-up page.
+    page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><a href=/>Home</a></header>
+    <div id=cookie-notice>We use cookies. Accept, please.</div><div class=wrap><div><a href=1>One</a> <a href=2>Two</a></div>
+    <div><h1>Big &amp; Title</h1><p>A first paragraph, long enough to read. It has sentences, commas, and so on.<p>Short.<ul><li>item<li>other</ul>
+    <p>Another long paragraph, with   some <b>bold</b>&nbsp;text and a <a href=x>link</a>. The end.</div></div>
+    <section class="comments"><p>Nice post, really, I liked it a lot. Thanks, man.</p></section><form><p>Search</form><footer>c</footer></body>"""
+    lines = ["Big & Title", "A first paragraph, long enough to read. It has sentences, commas, and so on.", "Short.", "item", "other",
+             "Another long paragraph, with some bold text and a link. The end."]
+    assert extraction.main_text(page) == "\n".join(lines)
+    assert [extraction.main_text(x) for x in (None, "", "<nav>menu</nav>", "<", "<!-- x")] == [""] * 2 + ["", "<", ""]
+
+
+def test_licenses(spark, empty):
+    # Made-up documents with licence notices.
+    rows = [(1, f"{LONG}\nReleased under the MIT license\n"), (2, "This work is licensed under the GNU General Public\nLicense, version 3."), (3, "I have a license to drive."), (4, None)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.line) for r in found) == [(1, "MIT", 1), (2, "GPL-3.0", 0)] and licenses.find_licenses(empty).count() == 0
+    templates = licenses.Templates(licenses.NOTICES, 0.8)
+    for _, text in licenses.NOTICES:
+        pairs = licenses.word_pairs(re.sub("the ", "", text, count=1))
+        every = max(2 * len(pairs & known) / (len(pairs) + len(known)) for known, _ in templates.known)
+        assert (templates.best(re.sub("the ", "", text, count=1)) or (0,))[0] == (every if every >= 0.8 else 0)
+
+
+def test_quality_on_held_out_documents(spark, medium, docs, empty):
+    scored = quality.document_quality(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").where("held_out").collect()
+    good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
+    assert np.mean([a > b for a in good for b in bad]) > 0.95 and np.mean([r.predicted == r.quality for r in scored]) > 0.9
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.keep_good(docs, none).count() == len(TEXTS) and quality.score(empty, None).count() == 0
+
+
+def test_pair_score_equals_the_sum_over_all_pairs():
+    machine = quality.Machine(0.1, np.zeros((quality.STATISTICS, quality.RANGES - 1)))
+    machine.weights[:, 0] = np.random.default_rng(0).normal(size=len(machine.weights))
+    inputs = quality.features(pa.array(["some words, some words", None]))
+    numbers, values, starts = machine.rows(inputs)
+    for text, (start, stop) in enumerate(zip(starts, [*starts[1:], len(numbers)])):
+        own, x = machine.weights[numbers[start:stop]], values[start:stop]
+        total = 0.1 + own[:, 0] @ x + sum(own[i, 1:] @ own[j, 1:] * x[i] * x[j] for i, j in itertools.combinations(range(len(x)), 2))
+        assert machine.score(inputs)[text] == pytest.approx(1 / (1 + np.exp(-total)))
