@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.config import cut_lineage
+from kassa.operators.ranking import with_running_sum
+
 QUARTILES = [0.25, 0.5, 0.75]
 DAY_US = 86_400_000_000
 
@@ -86,18 +89,35 @@ def _numeric_aggs(columns: list[str]) -> list[Column]:
         aggs += [
             F.count(v).alias(f"cnt{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
-            F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{i}"),
         ]
     return aggs
 
 
-def _numeric_report(stats: DataFrame, columns: list[str]) -> DataFrame:
-    rows = ", ".join(
-        f"'{c}', cnt{i}, mean{i}, std{i}, min{i}, q{i}[0], q{i}[1], q{i}[2], max{i}" for i, c in enumerate(columns)
-    )
-    return stats.selectExpr(
-        f"stack({len(columns)}, {rows}) as (column_name, count, mean, std, min, p25, p50, p75, max)"
-    ).select(
+def quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name, p25, p50, p75``: exact quartiles of each column that has a number.
+
+    Distinct values are counted and then placed by a running sum over range
+    partitions, so no task holds all distinct values of a column.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    counts = df.select(cells.alias("cell")).select("cell.*").where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(
+        "column_name", "value"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    placed = with_running_sum(counts, ["column_name"], "value", "n", "upto")
+    last = placed.groupBy("column_name").agg((F.max("upto") - 1).alias("last"))  # one row for each column
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("upto") > place, F.col("value")))
+
+    return placed.join(F.broadcast(last), "column_name").groupBy("column_name").agg(*[
+        (at(F.floor(F.col("last") * q)) * (1 - F.max(F.col("last") * q % 1)) + at(F.ceil(F.col("last") * q)) * F.max(F.col("last") * q % 1)).alias(name)
+        for name, q in zip(("p25", "p50", "p75"), QUARTILES)
+    ])
+
+
+def _numeric_report(stats: DataFrame, columns: list[str], found: DataFrame) -> DataFrame:
+    rows = ", ".join(f"'{c}', cnt{i}, mean{i}, std{i}, min{i}, max{i}" for i, c in enumerate(columns))
+    return stats.selectExpr(f"stack({len(columns)}, {rows}) as (column_name, count, mean, std, min, max)").join(found, "column_name", "left").select(
         "column_name", F.col("count").cast("long"), "mean",
         F.when(F.col("count") > 1, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max",
     )
@@ -106,12 +126,9 @@ def _numeric_report(stats: DataFrame, columns: list[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, exact quartiles, max.
 
-    Quartiles interpolate linearly at ``q * (n - 1)`` like pandas.  Spark's
-    exact ``percentile`` keeps a map of distinct value to count and merges the
-    maps of map-side partial aggregates, so its memory grows with the number
-    of distinct values, not with rows.  All columns come from one scan.
+    Quartiles interpolate linearly at ``q * (n - 1)`` like pandas (see ``quartiles``).
     """
-    return _numeric_report(df.agg(*_numeric_aggs(columns)), columns)
+    return _numeric_report(df.agg(*_numeric_aggs(columns)), columns, quartiles(df, columns))
 
 
 # ------------------------------------------------------------ date summary
@@ -154,10 +171,8 @@ def describe_dates(df: DataFrame, column: str) -> DataFrame:
 
 def profile_all(df: DataFrame, numeric: list[str], date_column: str | None) -> dict[str, DataFrame]:
     """Missing values, column profile, numeric and date summaries of ``df``
-    from a single scan; the one-row aggregate is materialised once and each
-    report is a projection of it."""
-    from kassa.config import cut_lineage
-
+    from a single scan, quartiles of numbers apart; the one-row aggregate is
+    materialised once and each report is a projection of it."""
     aggs = _null_aggs(df.schema) + _column_aggs(df.schema) + _numeric_aggs(numeric)
     if date_column:
         aggs += _date_aggs(date_column)
@@ -165,7 +180,7 @@ def profile_all(df: DataFrame, numeric: list[str], date_column: str | None) -> d
     out = {
         "nulls": _null_report(stats, df.schema),
         "columns": _column_report(stats, df.schema),
-        "numeric": _numeric_report(stats, numeric),
+        "numeric": _numeric_report(stats, numeric, quartiles(df, numeric)),
     }
     if date_column:
         out["dates"] = _date_report(stats)

@@ -32,7 +32,8 @@ def with_position(
     """Add ``name``: the row's place in ``order_by`` order, counted from ``start``.
 
     The order should be total (end it with a unique tie-break); rows that tie
-    on every order column are numbered in an arbitrary but gap-free way.
+    on every order column are numbered in an arbitrary but gap-free way.  The
+    rows of the result are in that order, from partition to partition.
     """
     ordered = _range_partition(df, order_by, partitions).sortWithinPartitions(*order_by)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(

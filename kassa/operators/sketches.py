@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassa.config import cut_lineage
+
 # Functions of this module run inside Spark tasks; ship them by value so that
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,6 +55,7 @@ def misra_gries(df: DataFrame, column: str, k: int = 2000) -> tuple[DataFrame, D
     partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         summarize, "item string, count long, n long"
     )
+    partial = cut_lineage(partial)  # read three times below, while the table is scanned once
     merged = partial.groupBy("item").agg(F.sum("count").alias("count"), F.sum("n").alias("n"))
     totals = merged.where(F.col("item").isNull()).select(F.col("n"))
     counts = merged.where(F.col("item").isNotNull()).select("item", "count")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.config import cut_lineage, run_folder, table_path
+from kassa.config import run_folder, table_path
 from kassa.functions import dmy_date, encode_json, line_total, norm_label, weekday_name
 from kassa.operators import profiling
 from kassa.operators.ranking import number_rows
@@ -68,7 +68,7 @@ def prepare_receipts(rows: DataFrame, export_path: str | None = None, report_pat
             frame.write.mode("overwrite").parquet(f"{report_path}/{name}")
     positioned = number_rows(normalised_receipts(rows), "invoice_date", ["invoice_no"], name="position")
     if export_path:
-        write_sorted_csv(positioned, export_path, [F.col("position")], columns=SHOPPING_FIELDS)
+        write_sorted_csv(positioned, export_path, columns=SHOPPING_FIELDS)  # in order already
     return positioned.select("position", *SHOPPING_FIELDS)
 
 
@@ -133,15 +133,14 @@ def receipt_rule_breaks(rows: DataFrame) -> DataFrame:
 def shopping_row_validation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Receipts that break at least one rule, with the rules, in rule order.
 
-    With ``output`` the clean rows and the quarantined rows are written to
-    ``output/clean`` and ``output/quarantine``.
+    The clean rows and the quarantined rows are written to ``output/clean`` and
+    ``output/quarantine``; ``output`` is a new run folder by default.
     """
+    output = output or run_folder(spark, "shopping_row_validation")
     checked = receipt_rule_breaks(read_table(spark, tables_dir, "shopping_rows"))
-    if output:
-        checked = cut_lineage(checked)
-        checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{output}/clean")
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{output}/quarantine")
-    return checked.where(F.size("reasons") > 0).select("invoice_no", "reasons")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{output}/clean")
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/quarantine").select("invoice_no", "reasons")
 
 
 def shopping_messages(rows: DataFrame) -> DataFrame:
@@ -158,22 +157,23 @@ def order_messages(rows: DataFrame) -> DataFrame:
     return rows.select("order_id", encode_json(rows, ORDER_FIELDS).alias("value"))
 
 
+def _published(messages: DataFrame, topic: str, key: str, topic_path: str | None) -> DataFrame:
+    """Write unkeyed messages to a stored topic, by default in a new run folder,
+    and return those found there: the field ``key`` and the whole ``value``."""
+    path = topic_path or f"{run_folder(messages.sparkSession, f'publish-{topic}')}/topic"
+    write_topic_files(messages, path, topic)
+    value = F.col("value").cast("string")
+    return messages.sparkSession.read.parquet(path).select(F.get_json_object(value, f"$.{key}").alias(key), value.alias("value"))
+
+
 def publish_shopping_dataset(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
-    """The receipts as shopping-topic messages; with ``topic_path`` they are
-    also staged there as unkeyed messages."""
-    msgs = shopping_messages(read_table(spark, tables_dir, "shopping_rows"))
-    if topic_path:
-        write_topic_files(msgs, topic_path, "shopping")
-    return msgs
+    """Publish the receipts to the shopping topic and return its messages."""
+    return _published(shopping_messages(read_table(spark, tables_dir, "shopping_rows")), "shopping", "invoice_no", topic_path)
 
 
 def publish_order_dataset(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
-    """The orders file as orders-topic messages; with ``topic_path`` they are
-    also staged there as unkeyed messages."""
-    msgs = order_messages(read_table(spark, tables_dir, "order_rows"))
-    if topic_path:
-        write_topic_files(msgs, topic_path, "orders")
-    return msgs
+    """Publish the orders file to the orders topic and return its messages."""
+    return _published(order_messages(read_table(spark, tables_dir, "order_rows")), "orders", "order_id", topic_path)
 
 
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.config import run_folder
-from kassa.functions import customer_key, norm_label, order_time, utc_date
+from kassa.functions import customer_key, decode_payload, norm_label, order_time, utc_date
 from kassa.functions.json import field_amount, field_text, text_fields
 from kassa.operators.records import utf8_text
 from kassa.plans.sales import join_customers
@@ -23,6 +23,7 @@ from kassa.sinks import read_keyed_store, stamp_batch_id, write_batch_partition
 from kassa.sources import read_table, stream_topic_table
 from kassa.streaming import read_batch_log, run_micro_batches, run_to_keyed_log
 
+MERGE_SESSIONS_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 FACT_COLUMNS = SHOPPING_FIELDS + ["batch_id", "total", "day_of_week"]
 
 
@@ -138,10 +139,8 @@ def start_order_landing(messages: DataFrame, path: str, checkpoint: str, trigger
     source offsets in the checkpoint, so restarts neither lose nor repeat
     messages.
     """
-    rows = messages.select(
-        "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"),
-        utc_date("timestamp").alias("arrival_date"),
-    ).repartition("arrival_date")  # one file per arrival date and batch, not one per task
+    texts = decode_payload(messages, keep=["partition", "offset", "timestamp"])
+    rows = texts.withColumn("arrival_date", utc_date("timestamp")).hint("rebalance", "arrival_date")  # one file per arrival date and batch, several where a date has very many messages
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("arrival_date")
     w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
     q = w.start(path)
@@ -382,13 +381,18 @@ def customer_order_sessions(spark: SparkSession, tables_dir: str, trigger: str |
 
     Session windows run in append mode: a session is written once the
     watermark has passed its end; sessions still open when the replay ends
-    are read from the checkpointed state.  Each micro-batch holds a bounded
-    slice of a customer's orders.
+    are read from the checkpointed state.  Orders are merged into sessions
+    before the shuffle, so a hot customer sends few rows to its task.
     """
-    out = _run_windows(
-        spark, order_sessions(_order_stream(spark, tables_dir)), ["customer_key", "session_start"],
-        "customer_order_sessions", "append", trigger, open_rows=_open_sessions,
-    )
+    before = spark.conf.get(MERGE_SESSIONS_FIRST)
+    spark.conf.set(MERGE_SESSIONS_FIRST, "true")  # a stream keeps the settings it started with
+    try:
+        out = _run_windows(
+            spark, order_sessions(_order_stream(spark, tables_dir)), ["customer_key", "session_start"],
+            "customer_order_sessions", "append", trigger, open_rows=_open_sessions,
+        )
+    finally:
+        spark.conf.set(MERGE_SESSIONS_FIRST, before)
     return out.select("customer_key", "session_start", "session_end", "messages", "revenue")
 
 

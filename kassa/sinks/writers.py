@@ -44,16 +44,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def write_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Upsert one micro-batch into a keyed store kept as a log of batches.
-
-    Each batch lands in its own folder; ``read_keyed_store`` resolves the
-    current row per key.  Appends never rewrite the store, so the cost of a
-    batch grows with the batch, not with the store.
-    """
-    write_batch_partition(df, path, batch_id)
-
-
 def _snapshots(spark, path: str) -> list[int]:
     """Batch ids up to which snapshots of the store at ``path`` were written."""
     jvm = spark.sparkContext._jvm
@@ -160,6 +150,12 @@ def write_console(stream: DataFrame, output_mode: str = "update", truncate: bool
     return w.start()
 
 
+def show_batch(df: DataFrame, batch_id: int, rows: int = 20) -> None:
+    """Print the first ``rows`` rows of a micro-batch, untruncated."""
+    print(f"Batch {batch_id}")
+    df.show(rows, truncate=False)
+
+
 def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish a table of ``value`` texts as unkeyed Kafka messages, from the executors."""
     (
@@ -189,15 +185,16 @@ def write_topic_files(messages: DataFrame, path: str, topic: str) -> None:
     )
 
 
-def write_sorted_csv(df: DataFrame, path: str, order_by: list[Column], columns: list[str] | None = None) -> None:
+def write_sorted_csv(df: DataFrame, path: str, order_by: list[Column] | tuple = (), columns: list[str] | None = None) -> None:
     """Export rows with a header in ``order_by`` order, ISO dates, and only
-    ``columns`` (all by default; a sort key need not be exported).
+    ``columns`` (all by default; a sort key need not be exported).  Without
+    ``order_by`` the rows are written in the order they have, unshuffled.
 
     A global sort range-partitions the rows; part files are written in range
     order, so reading the parts by name gives the rows in order.  No
     ``coalesce(1)``: the export stays parallel.
     """
-    ordered = df.orderBy(*order_by)
+    ordered = df.orderBy(*order_by) if order_by else df
     if columns:
         ordered = ordered.select(*columns)
     ordered.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)

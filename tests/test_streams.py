@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import brute as B
 from kassa.plans import sales, streams
 from kassa.schemas import TOPIC_SCHEMA
+from kassa.sinks import write_console
 from kassa.sources import read_topic_files
 
 
@@ -91,6 +92,13 @@ def test_sales_changelog_and_restart_match_reference(spark, tables):
     assert len(two_runs) == len(want)
 
 
+def test_changelog_of_an_empty_topic_has_no_rows(spark, small, tmp_folder):
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{tmp_folder}/order_topic.parquet")
+    os.symlink(f"{small}/customer_rows.parquet", f"{tmp_folder}/customer_rows.parquet")
+    assert sales.sales_changelog(spark, tmp_folder).count() == 0
+    assert sales.sales_changelog_restart(spark, tmp_folder).count() == 0
+
+
 def test_order_archive_matches_reference(spark, tables):
     store = {r["order_id"]: tuple(r[f] for f in B.ORDER_FIELDS) for r in B.read(f"{tables}/archived_orders.parquet")}
     latest = {}
@@ -339,7 +347,7 @@ def test_hourly_windows_in_append_mode_are_emitted_once_after_the_allowance(spar
     assert [(n, rev) for _, _, n, rev in rows] == [(2, Decimal("3.50"))]
 
 
-def test_console_shows_changed_totals(spark, tmp_folder):
+def test_console_shows_changed_totals(spark, tmp_folder, capsys):
     # Made-up order messages for the test.
     inbox = os.path.join(tmp_folder, "inbox")
     os.makedirs(inbox)
@@ -350,7 +358,11 @@ def test_console_shows_changed_totals(spark, tmp_folder):
     queries = sales.start_sales_stream(stream, customers, os.path.join(tmp_folder, "cl"), os.path.join(tmp_folder, "ck"), console=True)
     for q in queries:
         q.awaitTermination()
-    console = queries[1].lastProgress
+    shown = capsys.readouterr().out
+    assert "Batch 0" in shown and "|web   |Arvel|8.250000" in shown
+    query = write_console(sales.running_sales(stream, customers), checkpoint=os.path.join(tmp_folder, "ck2"))
+    query.awaitTermination()
+    console = query.lastProgress
     # The JVM prints the table on its own stdout; its progress shows what reached the console sink.
     assert "Console" in console["sink"]["description"]
     assert console["sink"]["numOutputRows"] == 1 and console["numInputRows"] == 2
