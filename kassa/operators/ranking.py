@@ -66,11 +66,12 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order_by: list[Column]
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def equal_height_scores(df: DataFrame, measure: Column, tie_break: Column, name: str, buckets: int = 5) -> DataFrame:
+def equal_height_scores(df: DataFrame, measure: Column, tie_break: Column, name: str, buckets: int = 5, rows: int | None = None) -> DataFrame:
     """Score 1..``buckets`` from the ascending rank of ``measure`` (nulls first),
-    ties broken by ``tie_break``: ``1 + floor(buckets * (rank - 1) / n)``."""
+    ties broken by ``tie_break``: ``1 + floor(buckets * (rank - 1) / n)``.
+    ``rows`` is n where the caller has counted already."""
     ranked = with_position(df, [measure.asc_nulls_first(), tie_break.asc()], name="_rank", start=1)
-    n = df.count()
+    n = df.count() if rows is None else rows
     return ranked.withColumn(
         name, (F.lit(1) + F.floor(F.lit(buckets) * (F.col("_rank") - 1) / F.lit(max(n, 1)))).cast("int")
     ).drop("_rank")

@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` beside the plan modules reads the raw tables as views
 named after them and returns what the job of the same name returns.  They
-serve as independent checks of the Spark plans (see ``kassa.testing``).
+serve as independent checks of the Spark plans.
 """
 
 from __future__ import annotations

@@ -164,7 +164,7 @@ def test_profile_all_equals_the_single_profiles(spark, odd):
         "numeric": profiling.describe_numeric(dated, ["age", "quantity", "price"]),
         "dates": profiling.describe_dates(dated, "invoice_date"),
     }
-    from kassa.testing import compare
+    from compare import compare
 
     for name, df in singles.items():
         # Partial aggregates merge in a different order; float sums may differ in the last digits.

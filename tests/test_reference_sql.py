@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from kassa.plans.reference import reference_sql
-from kassa.testing import compare, duckdb_result
+from compare import compare, duckdb_result
 
 MODULES = ["customers", "datasets", "messages", "orders", "receipts", "sales"]
 

@@ -82,12 +82,20 @@ def _changelog_reference(tables, slot_seconds=15):
     return out
 
 
-def test_sales_changelog_and_restart_match_reference(spark, tables):
+def test_sales_changelog_and_restart_match_reference(spark, tables, tmp_folder):
     want = _changelog_reference(tables)
     log = sales.sales_changelog(spark, tables, processed_at="2024-01-01 00:00:00").collect()
     assert {(r["source"], r["state"], r["batch_id"]): r["total_sum_amount"] for r in log} == want
     assert {r["processed_at"] for r in log} == {"2024-01-01 00:00:00"}
-    two_runs = sales.sales_changelog_restart(spark, tables).collect()
+    # Two runs with a stop between them: the later messages arrive after the first run has ended.
+    topic, customers = f"{tmp_folder}/topic", spark.read.parquet(f"{tables}/customer_rows.parquet")
+    messages = spark.read.parquet(f"{tables}/order_topic.parquet")
+    middle = messages.agg(F.median(F.unix_micros("timestamp"))).first()[0]
+    for arriving in (F.unix_micros("timestamp") <= middle, F.unix_micros("timestamp") > middle):
+        messages.where(arriving).write.mode("append").parquet(topic)
+        start = sales.first_message_time(spark.read.parquet(topic), f"{tmp_folder}/start")
+        sales.start_slot_stream(read_topic_files(spark, topic), customers, f"{tmp_folder}/log", f"{tmp_folder}/checkpoint", start)
+    two_runs = sales.slot_changelog(spark.read.parquet(f"{tmp_folder}/log")).collect()
     assert {(r["source"], r["state"], r["batch_id"]): r["total_sum_amount"] for r in two_runs} == want
     assert len(two_runs) == len(want)
 
@@ -96,7 +104,6 @@ def test_changelog_of_an_empty_topic_has_no_rows(spark, small, tmp_folder):
     spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{tmp_folder}/order_topic.parquet")
     os.symlink(f"{small}/customer_rows.parquet", f"{tmp_folder}/customer_rows.parquet")
     assert sales.sales_changelog(spark, tmp_folder).count() == 0
-    assert sales.sales_changelog_restart(spark, tmp_folder).count() == 0
 
 
 def test_order_archive_matches_reference(spark, tables):
