@@ -35,7 +35,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def document_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The columns of ``docs`` other than the text, and its ``tokens``."""
-    return bpe.encode_texts(docs, bpe.read_tokenizer()).drop("text")
+    return bpe.encode_texts(docs, bpe.read_tokenizer())
 
 
 STAGES = [("quality", good_documents), ("near_copies", distinct_documents), ("benchmark", clean_documents), ("tokens", document_ids)]

@@ -1,10 +1,15 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 Words are split at white space, where no token of a word tokenizer can cross.
-Each distinct word is encoded once by the ``tokenizers`` library and its ids are
-joined back by the position of every occurrence; decoding joins ids with the
-pieces of the vocabulary.  A task builds the word table for the texts that it
-reads, so no word occurrence is shuffled.
+
+1. Texts are cut into blocks of some megabytes.  A block keeps its distinct words,
+   and for every position of its texts the place of the word among them.
+2. The words of all blocks meet in buckets by their hash, where the ``tokenizers``
+   library encodes each distinct word of the corpus once.  A frequent word comes
+   once from each block, however often it stands there.
+3. The ids return to their blocks and are joined back by position.
+
+Decoding joins ids with the pieces of the vocabulary.
 """
 
 from __future__ import annotations
@@ -15,18 +20,22 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from kassa.config import table_path
-from kassa.llm.frames import spans, split_words, text_slices
+from kassa.llm.frames import saved, spans, split_words, text_slices
 
 WORD_TABLE_SIZE = 250_000  # words that a task remembers at most
+BLOCK_BYTES = 8 << 20  # text whose words are looked up together
+HASH_BITS = 31
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -94,17 +103,21 @@ class WordTable:
             self.ids.extend(encoding.ids)
             self.ends.append(len(self.ids))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text in them."""
-        words = split_words(texts)
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids known, and where those of each word start and how many they are."""
         if len(self.rows) > WORD_TABLE_SIZE:
             self.forget()
-        self._learn([word for word in words.distinct if word not in self.rows])
-        row = np.fromiter(map(self.rows.__getitem__, words.distinct), dtype=np.int64, count=len(words.distinct))[words.codes]
+        self._learn([word for word in words if word not in self.rows])
+        row = np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
         ends = np.array(self.ends)
-        lengths = ends[row + 1] - ends[row]
-        bounds = np.r_[0, np.cumsum(lengths)][words.bounds]
-        return np.array(self.ids, dtype=np.int32)[spans(ends[row], lengths)], bounds
+        return np.array(self.ids, dtype=np.int32), ends[row], ends[row + 1] - ends[row]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the bounds of each text in them."""
+        words = split_words(texts)
+        ids, starts, lengths = self.look_up(words.distinct)
+        starts, lengths = starts[words.codes], lengths[words.codes]
+        return ids[spans(starts, lengths)], np.r_[0, np.cumsum(lengths)][words.bounds]
 
 
 def _part_pattern(settings: dict) -> regex.Pattern | None:
@@ -118,8 +131,97 @@ def _part_pattern(settings: dict) -> regex.Pattern | None:
     return None if split[1]["use_regex"] or split[1]["add_prefix_space"] else regex.compile(split[0]["pattern"]["Regex"] + r"|\n")
 
 
+def _hashes(words: list[str]) -> np.ndarray:
+    return (pd.util.hash_array(np.array(words, dtype=object), categorize=False) >> (64 - HASH_BITS)).astype(np.int64)
+
+
+def _squeeze(places: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all lowest bytes first."""
+    return pa.Codec("zstd").compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
+
+
+def _unsqueeze(data: bytes, n: int) -> np.ndarray:
+    planes = pa.Codec("zstd").decompress(data, decompressed_size=4 * n, asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, n).T.copy().view("<u4").ravel()
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` in blocks: ``block``, its ``rows`` without their text, its distinct ``words`` by hash, and ``places``.
+
+    ``places`` gives each word of the texts, in order, as its index in ``words``;
+    ``tokens`` of a row counts the words of its text.
+    """
+    row = T.StructType([*docs.drop("text").schema, T.StructField("tokens", T.IntegerType())])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(text_slices(batches, "text", BLOCK_BYTES), first):
+            words = split_words(batch.column("text"))
+            order = np.argsort(_hashes(words.distinct), kind="stable")
+            place = np.empty(len(order), dtype=np.int64)
+            place[order] = np.arange(len(order))
+            rows = batch.drop_columns(["text"]).append_column("tokens", pa.array(np.diff(words.bounds), pa.int32()))
+            yield pa.record_batch({
+                "block": pa.array([block], pa.int64()), "rows": _one_list(rows.to_struct_array()),
+                "words": _one_list(pa.array(words.distinct, pa.string()).take(pa.array(order))),
+                "places": pa.array([_squeeze(place[words.codes])], pa.binary()),
+            })
+
+    return docs.mapInArrow(split, T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(row)),
+        T.StructField("words", T.ArrayType(T.StringType())), T.StructField("places", T.BinaryType()),
+    ]))
+
+
+def word_ids(blocks: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
+    """The ids of the ``words`` of all blocks, in runs: ``block``, ``first`` (index of the run's first word), ``lengths``, ``ids``.
+
+    Each bucket holds a range of hashes, so all copies of a word meet in one and
+    the word is encoded once.  A task remembers the words of one bucket at a time.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column("block"), batch.column("words")):
+                bucket = _hashes(words.as_py()) * buckets >> HASH_BITS
+                first = np.flatnonzero(np.diff(bucket, prepend=-1))
+                yield pa.record_batch({
+                    "bucket": pa.array(bucket[first], pa.int64()), "block": pa.array(np.full(len(first), block.as_py()), pa.int64()),
+                    "first": pa.array(first, pa.int32()), "words": pa.ListArray.from_arrays(pa.array(np.r_[first, len(bucket)], pa.int32()), words.values),
+                })
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, last = WordTable(shared.value), None
+        for batch in batches:
+            buckets = batch.column("bucket").to_numpy()
+            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(buckets)]):
+                if buckets[start] != last:
+                    table.forget()
+                    last = buckets[start]
+                run = batch.slice(start, stop - start)
+                words = run.column("words").flatten().dictionary_encode()
+                ids, at, lengths = table.look_up(words.dictionary.to_pylist())
+                codes = words.indices.to_numpy()
+                at, lengths = at[codes], lengths[codes]
+                bounds = np.r_[0, np.cumsum(pc.list_value_length(run.column("words")).to_numpy())]
+                yield pa.record_batch({
+                    "block": run.column("block"), "first": run.column("first"),
+                    "lengths": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(lengths, pa.int32())),
+                    "ids": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)][bounds], pa.int32()), pa.array(ids[spans(at, lengths)])),
+                })
+
+    dealt = blocks.select("block", "words").mapInArrow(deal, "bucket long, block long, first int, words array<string>")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, first int, lengths array<int>, ids array<int>")
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with its whole ``text`` encoded as ``tokens array<int>``; a null text has no tokens.
+    """``docs`` with ``tokens array<int>``, its whole ``text`` encoded, in place of the text; a null text has no tokens.
 
     Ids equal ``encode(text, add_special_tokens=False)`` of the library without
     truncation and padding, for tokenizers that drop white space; others are
@@ -127,16 +229,26 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     if Tokenizer.from_str(tokenizer).encode(" a  a ", add_special_tokens=False).ids != 2 * Tokenizer.from_str(tokenizer).encode("a", add_special_tokens=False).ids:
         raise ValueError("this tokenizer keeps white space, so its words can't be encoded one by one")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(shared.value)
-        for batch in text_slices(batches, "text"):
-            ids, bounds = table.encode(batch.column("text"))
-            yield batch.append_column("tokens", pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
-
     docs = docs.drop("tokens")
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
+    blocks = saved(text_blocks(docs), "text-blocks")
+    # As many buckets as blocks: a bucket then holds about as many words as a block at every size.
+    runs = word_ids(blocks, tokenizer, buckets=max(1, blocks.count()))
+    found = runs.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("first", "lengths", "ids"))).alias("found"))
+
+    def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, places, found in zip(*(batch.column(c) for c in ("rows", "places", "found"))):
+                rows = pa.RecordBatch.from_struct_array(rows.values)
+                bounds = np.r_[0, np.cumsum(rows.column("tokens").to_numpy())]
+                places = _unsqueeze(places.as_py(), int(bounds[-1]))
+                lengths, ids = ((found.values.field(c).flatten().to_numpy() if found.is_valid else np.zeros(0, np.int32)) for c in ("lengths", "ids"))
+                starts = np.cumsum(lengths) - lengths
+                tokens = pa.array(ids[spans(starts[places], lengths[places])])
+                bounds = np.r_[0, np.cumsum(lengths[places])][bounds]
+                yield rows.set_column(rows.num_columns - 1, "tokens", pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens))
+
+    schema = T.StructType([*docs.drop("text").schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))])
+    return blocks.drop("words").hint("merge").join(found, "block", "left").mapInArrow(join_back, schema)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: str) -> DataFrame:
@@ -173,7 +285,7 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of the token ids and of the decoded text for the ``documents`` table."""
     tokenizer = read_tokenizer()
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    rows = decode_tokens(encode_texts(docs, tokenizer).drop("text"), tokenizer)
+    rows = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
     return rows.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kassa.llm import bpe, chat, decontamination, extraction, graph, licenses, quality, sharding, similarity, token_files, vectors
+from kassa.llm.frames import saved
 
 WORDS = [f"{a}{b}" for a in ("ba", "ne", "ti", "lo") for b in ("ra", "mu", "sée", "X")]
 
@@ -102,13 +103,20 @@ def test_similar_vectors(spark):
 def test_encoding_and_decoding_equal_the_library(docs, empty):
     text = bpe.read_tokenizer()
     library = Tokenizer.from_str(text)
-    rows = bpe.decode_tokens(bpe.encode_texts(docs, text), text).collect()
+    rows = bpe.decode_tokens(bpe.encode_texts(docs.withColumn("block", docs.text), text), text).collect()
     for row in rows:
-        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        ids = library.encode(row.block or "", add_special_tokens=False).ids
         assert row.tokens == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
     assert len(rows) == len(TEXTS) and bpe.encode_texts(empty, text).count() == 0
 
 
+def test_every_word_of_a_block_gets_its_ids_back(docs):
+    blocks = saved(bpe.text_blocks(docs), "blocks")
+    runs = bpe.word_ids(blocks, bpe.read_tokenizer(), buckets=5)
+    dealt = sum(len(r.lengths) for r in runs.collect())
+    assert dealt == sum(len(set(r.words)) for r in blocks.collect()) and blocks.count() == 3
+
+
 def test_codes_give_any_token():
     ids = np.r_[np.random.default_rng(1).integers(0, 1 << 32, 3000), 0, 255, 256, 65536]
     codes = token_files.Codes(token_files.pack(ids))
