@@ -31,10 +31,11 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from kassa.config import table_path
-from kassa.llm.frames import saved, spans, split_words, text_slices
+from kassa.llm.frames import saved_by, spans, split_words, text_slices
 
 WORD_TABLE_SIZE = 250_000  # words that a task remembers at most
 BLOCK_BYTES = 8 << 20  # text whose words are looked up together
+BLOCKS_A_BUCKET = 4
 HASH_BITS = 31
 
 
@@ -103,21 +104,26 @@ class WordTable:
             self.ids.extend(encoding.ids)
             self.ends.append(len(self.ids))
 
-    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids known, and where those of each word start and how many they are."""
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, and how many each has."""
         if len(self.rows) > WORD_TABLE_SIZE:
             self.forget()
         self._learn([word for word in words if word not in self.rows])
         row = np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
-        ends = np.array(self.ends)
-        return np.array(self.ids, dtype=np.int32), ends[row], ends[row + 1] - ends[row]
+        ends = np.asarray(self.ends)
+        starts, lengths = ends[row], ends[row + 1] - ends[row]
+        return np.asarray(self.ids)[spans(starts, lengths)], lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text in them."""
         words = split_words(texts)
-        ids, starts, lengths = self.look_up(words.distinct)
-        starts, lengths = starts[words.codes], lengths[words.codes]
-        return ids[spans(starts, lengths)], np.r_[0, np.cumsum(lengths)][words.bounds]
+        return place_ids(*self.look_up(words.distinct), words.codes, words.bounds)
+
+
+def place_ids(ids: np.ndarray, lengths: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words at ``places`` one after the other, and the ``bounds`` of texts, given in words, as bounds in them."""
+    starts = np.cumsum(lengths) - lengths
+    return ids[spans(starts[places], lengths[places])], np.r_[0, np.cumsum(lengths[places])][bounds]
 
 
 def _part_pattern(settings: dict) -> regex.Pattern | None:
@@ -135,14 +141,29 @@ def _hashes(words: list[str]) -> np.ndarray:
     return (pd.util.hash_array(np.array(words, dtype=object), categorize=False) >> (64 - HASH_BITS)).astype(np.int64)
 
 
-def _squeeze(places: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, all lowest bytes first."""
-    return pa.Codec("zstd").compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd").compress(data, asbytes=True)
+
+
+def _unsqueeze(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def _squeeze_numbers(numbers: np.ndarray) -> bytes:
+    """All lowest bytes come first, as they compress best together."""
+    return _squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
 
+def _unsqueeze_numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(_unsqueeze(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int32)
 
-def _unsqueeze(data: bytes, n: int) -> np.ndarray:
-    planes = pa.Codec("zstd").decompress(data, decompressed_size=4 * n, asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(4, n).T.copy().view("<u4").ravel()
+
+def _squeeze_words(words: list[str]) -> bytes:
+    return _squeeze("\n".join(words).encode())
+
+
+def _unsqueeze_words(data: bytes) -> list[str]:
+    return _unsqueeze(data).decode().split("\n")
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -153,7 +174,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` in blocks: ``block``, its ``rows`` without their text, its distinct ``words`` by hash, and ``places``.
 
     ``places`` gives each word of the texts, in order, as its index in ``words``;
-    ``tokens`` of a row counts the words of its text.
+    ``tokens`` of a row counts the words of its text.  Words and places are compressed.
     """
     row = T.StructType([*docs.drop("text").schema, T.StructField("tokens", T.IntegerType())])
 
@@ -167,18 +188,18 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             rows = batch.drop_columns(["text"]).append_column("tokens", pa.array(np.diff(words.bounds), pa.int32()))
             yield pa.record_batch({
                 "block": pa.array([block], pa.int64()), "rows": _one_list(rows.to_struct_array()),
-                "words": _one_list(pa.array(words.distinct, pa.string()).take(pa.array(order))),
-                "places": pa.array([_squeeze(place[words.codes])], pa.binary()),
+                "words": pa.array([_squeeze_words([words.distinct[i] for i in order.tolist()])], pa.binary()),
+                "places": pa.array([_squeeze_numbers(place[words.codes])], pa.binary()),
             })
 
     return docs.mapInArrow(split, T.StructType([
         T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(row)),
-        T.StructField("words", T.ArrayType(T.StringType())), T.StructField("places", T.BinaryType()),
+        T.StructField("words", T.BinaryType()), T.StructField("places", T.BinaryType()),
     ]))
 
 
 def word_ids(blocks: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
-    """The ids of the ``words`` of all blocks, in runs: ``block``, ``first`` (index of the run's first word), ``lengths``, ``ids``.
+    """The ids of the ``words`` of all blocks, in runs: ``block``, ``first`` (index of the run's first word), compressed ``lengths`` and ``ids``.
 
     Each bucket holds a range of hashes, so all copies of a word meet in one and
     the word is encoded once.  A task remembers the words of one bucket at a time.
@@ -187,37 +208,33 @@ def word_ids(blocks: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch.column("block"), batch.column("words")):
-                bucket = _hashes(words.as_py()) * buckets >> HASH_BITS
+            for block, words in zip(batch.column("block").to_pylist(), batch.column("words")):
+                words = _unsqueeze_words(words.as_py())
+                bucket = _hashes(words) * buckets >> HASH_BITS
                 first = np.flatnonzero(np.diff(bucket, prepend=-1))
+                runs = [_squeeze_words(words[a:b]) for a, b in zip(first.tolist(), [*first[1:].tolist(), len(words)])]
                 yield pa.record_batch({
-                    "bucket": pa.array(bucket[first], pa.int64()), "block": pa.array(np.full(len(first), block.as_py()), pa.int64()),
-                    "first": pa.array(first, pa.int32()), "words": pa.ListArray.from_arrays(pa.array(np.r_[first, len(bucket)], pa.int32()), words.values),
+                    "bucket": pa.array(bucket[first], pa.int64()), "block": pa.array([block] * len(runs), pa.int64()),
+                    "first": pa.array(first, pa.int32()), "words": pa.array(runs, pa.binary()),
                 })
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, last = WordTable(shared.value), None
         for batch in batches:
-            buckets = batch.column("bucket").to_numpy()
-            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-            for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(buckets)]):
-                if buckets[start] != last:
+            lengths, ids = [], []
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words")):
+                if bucket != last:
                     table.forget()
-                    last = buckets[start]
-                run = batch.slice(start, stop - start)
-                words = run.column("words").flatten().dictionary_encode()
-                ids, at, lengths = table.look_up(words.dictionary.to_pylist())
-                codes = words.indices.to_numpy()
-                at, lengths = at[codes], lengths[codes]
-                bounds = np.r_[0, np.cumsum(pc.list_value_length(run.column("words")).to_numpy())]
-                yield pa.record_batch({
-                    "block": run.column("block"), "first": run.column("first"),
-                    "lengths": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(lengths, pa.int32())),
-                    "ids": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)][bounds], pa.int32()), pa.array(ids[spans(at, lengths)])),
-                })
+                    last = bucket
+                found, sizes = table.look_up(_unsqueeze_words(words.as_py()))
+                lengths.append(_squeeze_numbers(sizes))
+                ids.append(_squeeze_numbers(found))
+            yield pa.record_batch({
+                "block": batch.column("block"), "first": batch.column("first"), "lengths": pa.array(lengths, pa.binary()), "ids": pa.array(ids, pa.binary()),
+            })
 
-    dealt = blocks.select("block", "words").mapInArrow(deal, "bucket long, block long, first int, words array<string>")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, first int, lengths array<int>, ids array<int>")
+    dealt = blocks.select("block", "words").mapInArrow(deal, "bucket long, block long, first int, words binary")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, first int, lengths binary, ids binary")
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -230,9 +247,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     if Tokenizer.from_str(tokenizer).encode(" a  a ", add_special_tokens=False).ids != 2 * Tokenizer.from_str(tokenizer).encode("a", add_special_tokens=False).ids:
         raise ValueError("this tokenizer keeps white space, so its words can't be encoded one by one")
     docs = docs.drop("tokens")
-    blocks = saved(text_blocks(docs), "text-blocks")
-    # As many buckets as blocks: a bucket then holds about as many words as a block at every size.
-    runs = word_ids(blocks, tokenizer, buckets=max(1, blocks.count()))
+    blocks = saved_by(text_blocks(docs), "block", "text-blocks")
+    # Blocks share most of their words, so the distinct words of a bucket stay fewer than those of a block at every size.
+    runs = word_ids(blocks, tokenizer, buckets=blocks.count() // BLOCKS_A_BUCKET + 1)
     found = runs.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("first", "lengths", "ids"))).alias("found"))
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,15 +257,12 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
             for rows, places, found in zip(*(batch.column(c) for c in ("rows", "places", "found"))):
                 rows = pa.RecordBatch.from_struct_array(rows.values)
                 bounds = np.r_[0, np.cumsum(rows.column("tokens").to_numpy())]
-                places = _unsqueeze(places.as_py(), int(bounds[-1]))
-                lengths, ids = ((found.values.field(c).flatten().to_numpy() if found.is_valid else np.zeros(0, np.int32)) for c in ("lengths", "ids"))
-                starts = np.cumsum(lengths) - lengths
-                tokens = pa.array(ids[spans(starts[places], lengths[places])])
-                bounds = np.r_[0, np.cumsum(lengths[places])][bounds]
-                yield rows.set_column(rows.num_columns - 1, "tokens", pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens))
+                lengths, ids = (np.concatenate([_unsqueeze_numbers(x) for x in found.values.field(c).to_pylist()]) for c in ("lengths", "ids"))
+                ids, bounds = place_ids(ids, lengths, _unsqueeze_numbers(places.as_py()), bounds)
+                yield rows.set_column(rows.num_columns - 1, "tokens", pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
 
     schema = T.StructType([*docs.drop("text").schema, T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-    return blocks.drop("words").hint("merge").join(found, "block", "left").mapInArrow(join_back, schema)
+    return blocks.drop("words").hint("merge").join(found, "block").mapInArrow(join_back, schema)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: str) -> DataFrame:

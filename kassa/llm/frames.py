@@ -28,6 +28,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, column: str, name: str) -> DataFrame:
+    """As ``saved``, but in hash buckets of ``column``, so that a join on it doesn't shuffle these rows again."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    table = "rows_" + path.rsplit("-", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
+    rows = spark.table(table)
+    rows.schema  # resolved now; the files stay when the name goes
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``column``, a string or a list of numbers (one row at least)."""
     for batch in batches:

@@ -110,11 +110,12 @@ def test_encoding_and_decoding_equal_the_library(docs, empty):
     assert len(rows) == len(TEXTS) and bpe.encode_texts(empty, text).count() == 0
 
 
-def test_every_word_of_a_block_gets_its_ids_back(docs):
+def test_words_return_to_their_blocks(docs):
     blocks = saved(bpe.text_blocks(docs), "blocks")
-    runs = bpe.word_ids(blocks, bpe.read_tokenizer(), buckets=5)
-    dealt = sum(len(r.lengths) for r in runs.collect())
-    assert dealt == sum(len(set(r.words)) for r in blocks.collect()) and blocks.count() == 3
+    runs = bpe.word_ids(blocks, bpe.read_tokenizer(), buckets=5).collect()
+    for block in blocks.collect():
+        lengths = [bpe._unsqueeze_numbers(r.lengths) for r in sorted(runs, key=lambda r: r.first) if r.block == block.block]
+        assert sum(map(len, lengths)) == len(set(bpe._unsqueeze_words(block.words)))
 
 
 def test_codes_give_any_token():
