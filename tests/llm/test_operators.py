@@ -227,6 +227,26 @@ def test_licenses(spark, empty):
         assert (templates.best(re.sub("the ", "", text, count=1)) or (0,))[0] == (every if every >= 0.8 else 0)
 
 
+def test_licenses_by_header_full_text_and_inside_lines():
+    # Made-up documents around real licence texts.
+    templates, texts = licenses.Templates(licenses.NOTICES, 0.8), dict(licenses.full_texts())
+    header = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU %sGeneral Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    cases = [
+        (f"{LONG}\n{header % ''}\n{LONG}", {"GPL-3.0": 1}), (header % "Lesser " + f"\n{LONG}", {"LGPL-3.0": 0}),
+        (f"{LONG} This text is licensed under a Creative Commons Attribution 4.0 International License {LONG}", {"CC-BY-4.0": 0}),
+        (f"{LONG} it is released under the MIT license, as {LONG}", {"MIT": 0}),
+        ("x\n# SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0)\n", {"MIT": 1, "GPL-2.0": 1}),
+        ("The license of a driver, under the terms of the general public", {}), ("", {}), ("MIT", {}),
+        *((f"{LONG}\n{text}\n{LONG}", {name: None}) for name, text in texts.items()),
+    ]
+    for text, expected in cases:
+        found = licenses.named_licenses(text, templates)
+        assert set(found) == set(expected) and all(line in (None, found[name][1]) for name, line in expected.items()), (text[:200], found)
+
+
 def test_quality_on_held_out_documents(spark, medium, docs, empty):
     scored = quality.document_quality(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").where("held_out").collect()
     good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
