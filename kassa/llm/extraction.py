@@ -55,6 +55,8 @@ class Block(NamedTuple):
 class Page(HTMLParser):
     """Blocks of text and the tree of elements around them; elements are numbered in page order, the root is 0."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")  # a tag or comment opens nothing in them
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.never, self.paths = [""], [-1], [False], [0]
@@ -127,10 +129,10 @@ def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
 
 def main_text(html: str | None) -> str:
     """The text of a page's article: its blocks in page order, one on each line; empty if there is none."""
-    page, html = Page(), html or ""
-    if html.find("-->", last := html.rfind("<!--")) < last:  # a comment that never ends hides the rest
-        html = html[:last]
-    page.feed(html)
+    page = Page()
+    page.feed(html or "")
+    if page.cdata_elem is None and page.rawdata.startswith("<!--"):  # a comment that never ends hides the rest
+        page.rawdata = ""
     page.close()
     page.flush()
     blocks = page.blocks

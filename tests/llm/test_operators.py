@@ -215,6 +215,14 @@ def test_main_text_leaves_everything_else_out():
     assert [extraction.main_text(x) for x in (None, "", "<nav>menu</nav>", "<", "<!-- x")] == [""] * 2 + ["", "<", ""]
 
 
+def test_comment_signs_hide_text_only_where_they_open_a_comment():
+    # Made-up pages.
+    text = "A paragraph, long enough to read. It has sentences, commas, and so on."
+    for start in ("<script>var s='<!--';</script>", "<script><!-- x()</script>", "<style><!-- p{}</style>", "<title>a <!-- b</title>", "<textarea><!--</textarea>", "<div title='<!--'></div>"):
+        assert extraction.main_text(f"{start}<article><p>{text}</p></article>") == text
+    assert extraction.main_text(f"<article><p>{text}</p><!-- open <p>{text}</p></article>") == text
+
+
 def test_licenses(spark, empty):
     # Made-up documents with licence notices.
     rows = [(1, f"{LONG}\nReleased under the MIT license\n"), (2, "This work is licensed under the GNU General Public\nLicense, version 3."), (3, "I have a license to drive."), (4, None)]
