@@ -29,11 +29,13 @@ from kassa.llm.frames import text_slices
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags whose text is never part of an article.
-NEVER = frozenset("head title script style noscript template nav footer aside form dialog menu select textarea button svg math iframe object canvas audio video".split())
+NEVER = frozenset("head title script style noscript template nav footer aside dialog menu select textarea button svg math iframe object canvas audio video".split())
 # Words in a class, id or role that mark such parts.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
 cookies dialog discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted promotion
 recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Elements inside a page's head; any other ends it.
+HEAD = frozenset("title script style noscript template base link meta".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element of the given tags.
 ENDS = {
@@ -59,7 +61,7 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.never, self.paths = [""], [-1], [False], [0]
+        self.tags, self.parents, self.never, self.marked, self.paths = [""], [-1], [False], [False], [0]
         self.path_numbers: dict[tuple[int, str], int] = {}
         self.open, self.blocks = [0], []
         self.parts: list[str] = []
@@ -72,6 +74,14 @@ class Page(HTMLParser):
             self.blocks.append(Block(text, self.open[-1], self.linked))
         self.parts, self.linked = [], 0
 
+    def end_head(self, tag: str = "") -> None:
+        """Leave the head, whose end tag can be left out, before text or an element that can't stand in it."""
+        if tag == "body":
+            at = next((i for i, x in enumerate(self.open[:4]) if self.tags[x] == "head"), len(self.open))
+            del self.open[at:]
+        elif self.tags[self.open[-1]] == "head" and tag not in HEAD:
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -83,6 +93,7 @@ class Page(HTMLParser):
             return
         self.flush()
         self.links = 0
+        self.end_head(tag)
         if self.tags[self.open[-1]] == "p" or self.tags[self.open[-1]] in HEADINGS and tag in HEADINGS:
             self.open.pop()
         for at in range(len(self.open) - 1, max(0, len(self.open) - 12), -1):
@@ -94,7 +105,8 @@ class Page(HTMLParser):
         inside = any(self.tags[x] in ("article", "main") for x in self.open[-8:])
         self.tags.append(tag)
         self.parents.append(above)
-        self.never.append(self.never[above] or tag in NEVER or tag == "header" and not inside or _marked(tag, attrs))
+        self.never.append(self.never[above] or tag in NEVER or tag == "header" and not inside or _hidden(attrs))
+        self.marked.append(tag == "form" or _marked(tag, attrs))
         self.paths.append(self.path_numbers.setdefault((self.paths[above], tag), len(self.path_numbers) + 1))
         self.open.append(len(self.tags) - 1)
 
@@ -111,22 +123,63 @@ class Page(HTMLParser):
             self.flush()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.parts.append(data)
         self.linked += len(data) * (self.links > 0)
 
 
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+
 def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     """Whether class, id or role declare an element to be no part of an article."""
     if tag in HEADINGS or tag in ("html", "body", "main"):
         return False
+    if _hidden(attrs):
+        return True
     for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
         if name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())):
             return True
     return False
 
 
+def _content(page: Page) -> list[Block]:
+    """The blocks outside marked elements.
+
+    A mark does not count where it can only be the name of a wrapper, as in
+    "has-sidebar": on an element with most of the text of the page's articles, or
+    with most of all text while no article stands beside it.  Text in marked
+    parts of such an element speaks for those parts alone.
+    """
+    if not any(page.marked):
+        return page.blocks
+    size = len(page.tags)
+    own = np.bincount([b.element for b in page.blocks], [max(0, len(b.text) - b.linked) for b in page.blocks], size).tolist()
+    declared = [tag in ("article", "main") and not never and not marked for tag, never, marked in zip(page.tags, page.never, page.marked)]
+    every, kept, articles = own[:], own[:], [0.0] * size  # text below an element: all, outside marked parts, and in articles
+    for e in range(size - 1, 0, -1):
+        every[page.parents[e]] += every[e]
+    within = [False] * size
+    for e in range(1, size):
+        within[e] = within[page.parents[e]] or declared[e]
+    beside = sum(every[e] for e in range(1, size) if declared[e] and not within[page.parents[e]])
+    out = [False] * size
+    for e in range(size - 1, 0, -1):  # children come before their parents
+        articles[e] = kept[e] if declared[e] else articles[e]
+        if page.marked[e]:
+            rest = beside - (every[e] if within[e] else articles[e])
+            alone = within[e] or beside <= articles[e]
+            out[e] = not (articles[e] > rest or alone and 2 * kept[e] > every[0])
+        if not out[e]:
+            kept[page.parents[e]] += kept[e]
+            articles[page.parents[e]] += articles[e]
+    for e in range(1, size):
+        out[e] = out[e] or out[page.parents[e]]
+    return [b for b in page.blocks if not out[b.element]]
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article: its blocks in page order, one on each line; empty if there is none."""
     page = Page()
@@ -135,7 +188,7 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""
     page.close()
     page.flush()
-    blocks = page.blocks
+    blocks = _content(page)
     if not blocks:
         return ""
     lengths = np.array([len(b.text) for b in blocks], dtype=float)

@@ -223,6 +223,20 @@ def test_comment_signs_hide_text_only_where_they_open_a_comment():
     assert extraction.main_text(f"<article><p>{text}</p><!-- open <p>{text}</p></article>") == text
 
 
+def test_wrappers_and_an_open_head_keep_their_article():
+    # Made-up pages.
+    text = "A paragraph, long enough to read. It has sentences, commas, and so on."
+    side = "<div class=sidebar><p>Some other text, short.</p></div>"
+    comments = f"<section class=comments><p>{text}</p><p>{text}</p></section>"
+    for page in (
+        f"<html><head><title>T</title><body><p>{text}</p></body>", f"<head><meta charset=utf-8><title>T</title><div><p>{text}</p></div>", f"<head><title>T</title>{text}",
+        f"<div class=has-sidebar><article><p>{text}</p></article>{side}</div>", f"<main><div class=content-sidebar-wrap><p>{text}</p>{side}</div></main>",
+        f"<div class=has-sidebar><div id=content-sidebar-wrap><p>{text}</p></div>{side}</div>", f"<form><div><p>{text}</p></div></form>",
+        f"<article><p>{text}</p></article>{comments}", f"<div class=has-sidebar><article><p>{text}</p></article>{comments}</div>",
+    ):
+        assert extraction.main_text(page) == text, page
+
+
 def test_licenses(spark, empty):
     # Made-up documents with licence notices.
     rows = [(1, f"{LONG}\nReleased under the MIT license\n"), (2, "This work is licensed under the GNU General Public\nLicense, version 3."), (3, "I have a license to drive."), (4, None)]
