@@ -6,7 +6,8 @@ an article share a path rich in both, while menus and notices have paths of many
 short, linked pieces.  The ratios are smoothed over neighbouring blocks, fused
 and compared with a threshold, which selects the content nodes.  The element
 that holds nearly all of their text is the article; its short paragraphs and
-headings belong to it too.  Parts that their tag or class declares to be
+headings belong to it too.  Where no article or main element declares it, the
+content nodes outside that element and the short pieces among them belong to it.  Parts that their tag or class declares to be
 something else (navigation, adverts, comments and so on) are never content.
 """
 
@@ -42,6 +43,8 @@ ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",),
 }
 SCOPES = frozenset("ul ol dl table html body article section div main".split())
+# Elements that are parts of a text rather than of a page.
+PARTS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr td th".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SMOOTHING = np.array([1, 2, 4, 2, 1]) / 10
 THRESHOLD = 0.3  # of the mean score, each block weighted by its length
@@ -180,6 +183,13 @@ def _content(page: Page) -> list[Block]:
     return [b for b in page.blocks if not out[b.element]]
 
 
+def _among(page: Page, element: int, inside: np.ndarray) -> bool:
+    """Whether a paragraph, list or table without content of its own stands beside content; cells beside it only lay out the page."""
+    while not inside[element] and page.tags[element] in PARTS:
+        element = page.parents[element]
+    return inside[element] > 0 and page.tags[element] not in ("table", "thead", "tbody", "tfoot", "tr")
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's article: its blocks in page order, one on each line; empty if there is none."""
     page = Page()
@@ -219,7 +229,15 @@ def main_text(html: str | None) -> str:
     belongs[above] = True
     for element in range(above + 1, len(page.tags)):
         belongs[element] = belongs[page.parents[element]]
-    return "\n".join(b.text for b in blocks if belongs[b.element] or page.tags[b.element] == "h1" and b.element < above)
+    kept = np.array([belongs[b.element] or page.tags[b.element] == "h1" and b.element < above for b in blocks])
+    if page.tags[above] not in ("article", "main"):  # no element declares the article: all content counts, and what stands among it
+        whole = above
+        while inside[whole] < inside[0] - 0.5:
+            whole = page.parents[whole]
+        for element in range(len(page.tags)):
+            belongs[element] = element == whole or element > whole and belongs[page.parents[element]]
+        kept |= chosen | np.array([belongs[b.element] and _among(page, b.element, inside) for b in blocks]) & (2 * free > lengths)
+    return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

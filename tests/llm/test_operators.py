@@ -237,6 +237,17 @@ def test_wrappers_and_an_open_head_keep_their_article():
         assert extraction.main_text(page) == text, page
 
 
+def test_one_long_element_leaves_the_other_paragraphs():
+    # Made-up pages without an article element.
+    text = "A paragraph, long enough to read. It has sentences, commas, and so on."
+    menu = "<div><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></div>"
+    for tag in ("pre", "blockquote", "section", "div"):
+        page = f"<body>{menu}<div><h2>Title</h2><p>{text}</p><{tag}>{text * 12}</{tag}><p>Short.</p><p>{text}</p></div></body>"
+        assert extraction.main_text(page).split("\n") == ["Title", text, text * 12, "Short.", text], tag
+    assert extraction.main_text(f"{menu}<ul><li>{text}<li>{text * 12}<li>{text}</ul>").split("\n") == [text, text * 12, text]
+    assert extraction.main_text(f"<table><tr><td><a href=1>Menu</a><td>{text * 12}<tr><td><td>{text}</table>").split("\n") == [text * 12, text]
+
+
 def test_licenses(spark, empty):
     # Made-up documents with licence notices.
     rows = [(1, f"{LONG}\nReleased under the MIT license\n"), (2, "This work is licensed under the GNU General Public\nLicense, version 3."), (3, "I have a license to drive."), (4, None)]
