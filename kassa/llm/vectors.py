@@ -4,12 +4,16 @@ In each pass every vector gets a new code of concatenated random hyperplane
 signs.  Vectors of one label are sorted by that code, so that similar ones tend
 to stand close together, and each is compared with a bounded window of
 neighbours.  Pairs that reach the similarity are united across all passes.
+Signs are taken around the mean of a large label, whose vectors may all point
+much the same way, and the passes grow with its rows, so that the chance to miss
+a pair stays below one in a million.
 The links of each vector are then counted within its united group, in blocks of
 bounded size, so that a group larger than a window loses no link.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +28,8 @@ from kassa.llm.graph import Forest, components
 SIMILARITY = 0.93
 PASSES, WINDOW = 48, 24
 BLOCK = 2048  # vectors of a group compared at once
+LARGE = 2048  # rows from which a label gets a mean and passes of its own; all means take 1/2048 of the vectors' size at most
+MISSED = 1e-6  # chance to miss a pair that is just similar enough
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -57,6 +63,61 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def passes_needed(rows: int, centre: np.ndarray, similarity: float, passes: int, window: int) -> int:
+    """Passes after which a pair of a label is missed with a chance of ``MISSED``, ``passes`` at least.
+
+    A pair stands within a window if it shares the first signs, as many as
+    split the rows into parts of a window's size.  More passes than would
+    compare each vector with every other are never made.
+    """
+    common = min(float(centre @ centre), similarity)  # the usual cosine of two vectors
+    same = 1 - np.arccos((similarity - common) / (1 - common + 1e-12)) / np.pi
+    found = same ** max(0.0, np.log2(rows / window))
+    needed = np.log(MISSED) / np.log1p(-min(found, 1 - 1e-12))
+    return max(passes, int(np.ceil(min(needed, rows / window))))
+
+
+def _large_labels(units: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
+    """``label, size, turns, centre`` of the labels with many rows: their passes and mean vector."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = list(zip(batch.column("label").to_pylist(), batch.column("size").to_pylist()))
+            sums: dict[tuple[str, int], np.ndarray] = {}
+            for key, unit in zip(keys, batch.column("unit")):
+                vector = np.frombuffer(unit.as_py(), dtype="<f8")
+                if key in sums:
+                    sums[key] += vector
+                else:
+                    sums[key] = vector.copy()
+            counts = Counter(keys)
+            rows = [(*key, counts[key], total.tobytes()) for key, total in sums.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(("label", "size", "n", "total"), row)) for row in rows], schema=partial)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def mean() -> pa.RecordBatch:
+            centre = total / count
+            row = {"label": at[0], "size": at[1], "turns": passes_needed(count, centre, similarity, passes, window), "centre": centre.tobytes()}
+            return pa.RecordBatch.from_pylist([row], schema=result)
+
+        at, count, total = None, 0, np.zeros(0)
+        for batch in batches:
+            for label, size, n, part in zip(*(c.to_pylist() for c in batch.columns)):
+                if (label, size) != at:
+                    if at:
+                        yield mean()
+                    at, count, total = (label, size), 0, np.zeros(size)
+                count, total = count + n, total + np.frombuffer(part, dtype="<f8")
+        if at:
+            yield mean()
+
+    partial = pa.schema([("label", pa.string()), ("size", pa.int32()), ("n", pa.int64()), ("total", pa.binary())])
+    result = pa.schema([("label", pa.string()), ("size", pa.int32()), ("turns", pa.int32()), ("centre", pa.binary())])
+    large = units.groupBy("label", "size").count().where(F.col("count") >= LARGE).select("label", "size")
+    sums = units.join(F.broadcast(large), ["label", "size"]).select("label", "size", "unit").mapInArrow(add, "label string, size int, n long, total binary")
+    return sums.repartition("label", "size").sortWithinPartitions("label", "size").mapInArrow(finish, "label string, size int, turns int, centre binary")
+
+
 def _passes(units: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
     """Links ``a, b`` of all passes, a forest for each partition."""
 
@@ -64,10 +125,16 @@ def _passes(units: DataFrame, similarity: float, passes: int, window: int) -> Da
         for batch in batches:
             for size in set(batch.column("size").to_pylist()):
                 same = batch.filter(pa.array(batch.column("size").to_numpy() == size))
-                vectors = _vectors(same.column("unit"))
-                for turn in range(passes):
+                vectors, last = _vectors(same.column("unit")), same.column("turns").to_numpy()
+                centres = same.column("centre").dictionary_encode()
+                means = np.vstack([np.zeros(size), *(np.frombuffer(c, dtype="<f8") for c in centres.dictionary.to_pylist())])
+                mean = centres.indices.fill_null(-1).to_numpy() + 1
+                for turn in range(last.max()):
+                    if turn in last:  # some labels need no more passes
+                        more = last > turn
+                        same, vectors, mean, last = same.filter(pa.array(more)), vectors[more], mean[more], last[more]
                     planes = np.random.default_rng([turn, size]).standard_normal((size, 63))
-                    code = (vectors @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
+                    code = (vectors @ planes > (means @ planes)[mean]) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
                     turns = pa.array(np.full(len(code), turn, dtype=np.int32))
                     yield pa.record_batch({"turn": turns, "code": pa.array(code), **{c: same.column(c) for c in ("label", "size", "node", "unit")}})
 
@@ -90,6 +157,8 @@ def _passes(units: DataFrame, similarity: float, passes: int, window: int) -> Da
 
     kinds = "turn int, code long, label string, size int, node long, unit binary"
     order = ["turn", "label", "size", "code", "node"]
+    large = saved(_large_labels(units, similarity, passes, window), "large-labels")
+    units = units.join(F.broadcast(large), ["label", "size"], "left").withColumn("turns", F.coalesce("turns", F.lit(passes)))
     return units.mapInArrow(codes, kinds).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
 
 

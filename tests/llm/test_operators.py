@@ -100,6 +100,23 @@ def test_similar_vectors(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_no_pair_of_a_large_dense_label_is_missed(spark):
+    # Made-up vectors that all point much the same way, in pairs just similar enough.
+    random = np.random.default_rng(8)
+    count, size = 10_000, 64
+    first, second = random.normal(size=(2, count, size))
+    first[:, 0] = second[:, 0] = 0
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    second -= (first * second).sum(axis=1, keepdims=True) * first
+    second /= np.linalg.norm(second, axis=1, keepdims=True)
+    shared = np.eye(size)[0] * np.sqrt(0.5)
+    units = np.concatenate([shared + np.sqrt(0.5) * first, shared + np.sqrt(0.5) * (0.862 * first + np.sqrt(1 - 0.862**2) * second)])
+    expected = np.concatenate([(part @ units.T >= 0.93).sum(axis=1) - 1 for part in np.array_split(units, 20)])
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(2 * count), "embedding": pa.array(list(units)), "label": np.zeros(2 * count, dtype=np.int32)}))
+    found = {r.vec_id: r.n_links for r in vectors.similar_vectors(rows).collect()}
+    assert expected.min() > 0 and sum(found[i] != n for i, n in enumerate(expected.tolist())) == 0
+
+
 def test_encoding_and_decoding_equal_the_library(docs, empty):
     text = bpe.read_tokenizer()
     library = Tokenizer.from_str(text)
