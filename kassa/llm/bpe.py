@@ -65,7 +65,8 @@ class WordTable:
     and the library's BPE model encodes each distinct part once.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, limit: int = WORD_TABLE_SIZE) -> None:
+        self.limit = limit
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
@@ -106,7 +107,7 @@ class WordTable:
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words``, and how many each has."""
-        if len(self.rows) > WORD_TABLE_SIZE:
+        if len(self.rows) > self.limit:
             self.forget()
         self._learn([word for word in words if word not in self.rows])
         row = np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
