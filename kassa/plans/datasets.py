@@ -22,8 +22,7 @@ from kassa.operators import profiling
 from kassa.operators.ranking import number_rows
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS
 from kassa.sinks import write_sorted_csv, write_topic, write_topic_files
-from kassa.sources import read_csv_positional
-from kassa.sources import read_table
+from kassa.sources import read_csv_positional, read_table
 
 # The receipt export as text, read before any cleaning.
 RAW_RECEIPTS = T.StructType([
@@ -72,6 +71,13 @@ def prepare_receipts(rows: DataFrame, export_path: str | None = None, report_pat
     return positioned.select("position", *SHOPPING_FIELDS)
 
 
+def import_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """The receipts of a headered CSV export, every row once: columns named by
+    position, missing-value texts as nulls, ages and quantities as integers and
+    prices as numbers.  A file without exactly ten columns is refused."""
+    return read_csv_positional(spark, path, SHOPPING_FIELDS, schema=RAW_RECEIPTS)
+
+
 def prepare_shopping_dataset(spark: SparkSession, tables_dir: str, export: bool = True) -> DataFrame:
     """Normalise, profile and export the receipts file, dropping and filling nothing."""
     rows = positional(read_table(spark, tables_dir, "shopping_rows"), SHOPPING_FIELDS)
@@ -158,12 +164,11 @@ def order_messages(rows: DataFrame) -> DataFrame:
 
 
 def _published(messages: DataFrame, topic: str, key: str, topic_path: str | None) -> DataFrame:
-    """Write unkeyed messages to a stored topic, by default in a new run folder,
-    and return those found there: the field ``key`` and the whole ``value``."""
+    """Append unkeyed messages to a stored topic, by default in a new run folder,
+    and return them as found there: the field ``key`` and the whole ``value``."""
     path = topic_path or f"{run_folder(messages.sparkSession, f'publish-{topic}')}/topic"
-    write_topic_files(messages, path, topic)
     value = F.col("value").cast("string")
-    return messages.sparkSession.read.parquet(path).select(F.get_json_object(value, f"$.{key}").alias(key), value.alias("value"))
+    return write_topic_files(messages, path, topic).select(F.get_json_object(value, f"$.{key}").alias(key), value.alias("value"))
 
 
 def publish_shopping_dataset(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
@@ -193,8 +198,7 @@ def prepare_dataset(spark: SparkSession, raw_path: str, out_path: str) -> DataFr
     the day/month/year dates, write the quality report to ``out_path/report``
     and a headered, date-ordered CSV with positions to ``out_path/export``.
     Nothing is dropped or filled.  Returns the positioned receipts."""
-    rows = read_csv_positional(spark, raw_path, SHOPPING_FIELDS, schema=RAW_RECEIPTS)
-    return prepare_receipts(rows, f"{out_path}/export", f"{out_path}/report")
+    return prepare_receipts(import_receipts(spark, raw_path), f"{out_path}/export", f"{out_path}/report")
 
 
 def publish_dataset(spark: SparkSession, path: str, columns: list[str], topic: str, servers: str | None = None,
@@ -202,8 +206,8 @@ def publish_dataset(spark: SparkSession, path: str, columns: list[str], topic: s
     """Publish a headered CSV export as one unkeyed JSON message per row.
 
     Columns are named by position from ``columns`` (a different count is an
-    error).  Messages go to Kafka when ``servers`` is given, else are staged
-    as files at ``topic_path``.  Returns the messages.
+    error).  Messages go to Kafka when ``servers`` is given, else are appended
+    to the stored topic at ``topic_path``.  Returns the messages.
     """
     rows = read_csv_positional(spark, path, columns)
     msgs = rows.select(encode_json(rows, columns).alias("value"))

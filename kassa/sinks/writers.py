@@ -164,25 +164,30 @@ def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def write_topic_files(messages: DataFrame, path: str, topic: str) -> None:
-    """Stage messages as Parquet files with the Kafka envelope.
+def write_topic_files(messages: DataFrame, path: str, topic: str) -> DataFrame:
+    """Append messages to a stored topic (Parquet files with the Kafka envelope) and return them as they stand there.
 
-    Each Spark partition becomes one topic partition with dense offsets from 0,
-    in the partition's row order; ``timestamp`` is the publish time.
+    Each Spark partition writes to the topic partition of its number, in its
+    row order.  Offsets go on from the last one stored, or from 0, without
+    gaps; earlier messages stay.  ``timestamp`` is the publish time.  One writer
+    at a time may publish to a stored topic.
     """
-    with_pid = messages.withColumn("partition", F.spark_partition_id())
+    spark = messages.sparkSession
+    stored = _read_log(spark, path)
+    ends = stored.groupBy("partition").agg(F.max("offset") + 1).collect() if stored is not None else []  # one row for each topic partition
+    ends = F.broadcast(spark.createDataFrame([tuple(r) for r in ends], "partition int, first long"))
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    first = F.coalesce("first", F.lit(0))
     (
-        with_pid.select(
-            F.lit(None).cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.lit(topic).alias("topic"),
-            F.col("partition").cast("int"),
-            local.alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        ).write.mode("overwrite").parquet(path)
+        messages.select(F.col("value").cast("binary").alias("value"), F.spark_partition_id().alias("partition"), local.alias("place"))
+        .join(ends, "partition", "left")
+        .select(
+            F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition",
+            (first + F.col("place")).alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(path)
     )
+    written = spark.read.parquet(path)
+    return written.join(ends, "partition", "left").where(F.col("offset") >= first).select(*written.columns)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order_by: list[Column] | tuple = (), columns: list[str] | None = None) -> None:
@@ -192,9 +197,12 @@ def write_sorted_csv(df: DataFrame, path: str, order_by: list[Column] | tuple =
 
     A global sort range-partitions the rows; part files are written in range
     order, so reading the parts by name gives the rows in order.  No
-    ``coalesce(1)``: the export stays parallel.
+    ``coalesce(1)``: the export stays parallel.  Text is written as it is:
+    fields with commas, quotes or line breaks are quoted, a quote inside is
+    doubled, and outer white space stays.
     """
     ordered = df.orderBy(*order_by) if order_by else df
     if columns:
         ordered = ordered.select(*columns)
-    ordered.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    writer = ordered.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
