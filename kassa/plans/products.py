@@ -12,6 +12,7 @@ from kassa.config import cut_lineage
 from kassa.functions import clean_text, customer_key, integer_value
 from kassa.operators.baskets import basket_vectors, frequent_items, item_baskets, pair_counts, triple_counts
 from kassa.operators.ranking import with_position
+from kassa.operators.recommend import best_items, common_baskets
 from kassa.operators.sketches import misra_gries
 from kassa.plans.views import order_rows
 
@@ -120,9 +121,32 @@ def product_affinity_pairs(spark: SparkSession, tables_dir: str, share: float =
     )
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` products that a customer hasn't bought, by what customers with similar baskets bought.
+
+    Two products are as similar as the cosine of their baskets: those holding
+    both, divided by the root of the product of those holding each.  A product
+    scores the sum of its similarities to all products of the customer.
+    """
+    schema = "customer_key bigint, rank int, product_id int, score double"
+    distinct = cut_lineage(item_baskets(_basket_pairs(spark, tables_dir), "basket", "item")[0])
+    items = cut_lineage(frequent_items(distinct, "item", 1))
+    m = items.count()
+    if not m:
+        return spark.createDataFrame([], schema)
+    vectors = cut_lineage(basket_vectors(distinct, "basket", "item", items))
+    held = items.select("idx", F.col("baskets").alias("n"))
+    pairs = common_baskets(vectors, m).join(held.toDF("i", "n_i"), "i").join(held.toDF("j", "n_j"), "j")
+    similar = cut_lineage(pairs.select("i", "j", (F.col("baskets") / F.sqrt(F.col("n_i") * F.col("n_j"))).alias("similarity")))
+    return best_items(vectors, "basket", similar, m, k).join(items.select("idx", "item"), "idx").select(
+        F.col("basket").alias("customer_key"), "rank", F.col("item").alias("product_id"), "score"
+    )
+
+
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = [
     "heavy_hitter_products",
     "frequent_product_sets",
     "product_affinity_pairs",
+    "product_recommendations",
 ]
