@@ -333,7 +333,7 @@ def order_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None
 
 # ------------------------------------------------------------ sessions
 
-def _order_events(messages: DataFrame) -> DataFrame:
+def order_events(messages: DataFrame) -> DataFrame:
     raw = utf8_text("value")
     j, r = F.col("j"), F.col("_raw")
     return messages.select(
@@ -356,7 +356,7 @@ def order_sessions(messages: DataFrame, gap_seconds: int = 1800, allowance: str
     gap is therefore one microsecond (the timestamp resolution) shorter, and
     the microsecond is added back to the session end.
     """
-    events = _order_events(messages).withWatermark("event_time", allowance)
+    events = order_events(messages).withWatermark("event_time", allowance)
     gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     s = events.groupBy("customer_key", F.session_window("event_time", gap)).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
@@ -407,7 +407,7 @@ def order_log_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int =
     from kassa.operators.sessions import session_starts
     from kassa.sources import read_topic_table
 
-    events = _order_events(read_topic_table(spark, tables_dir, "order_topic"))
+    events = order_events(read_topic_table(spark, tables_dir, "order_topic"))
     tagged = session_starts(events, "customer_key", "event_time", gap_seconds, tie=["partition", "offset"])
     return tagged.groupBy("session").agg(
         F.first("customer_key").alias("customer_key"), F.min("event_time").alias("session_start"),
@@ -448,40 +448,6 @@ def mall_running_sales(spark: SparkSession, tables_dir: str, trigger: str | None
     return latest.select("mall", "r.receipts", "r.revenue", F.col("r.batch_id").alias("last_batch_id"))
 
 
-# ------------------------------------------------------------ late data
-
-def late_order_drops(spark: SparkSession, tables_dir: str, allowance_s: int = 3600) -> DataFrame:
-    """Order messages an hourly event-time aggregation with a short lateness
-    allowance drops, replayed message by message in arrival order.
-
-    The watermark a message meets is the latest creation time among messages
-    that arrived before it, minus ``allowance_s``; a message whose hour
-    window ends at or before that watermark is dropped from the windows.
-    Streaming Spark advances the watermark per micro-batch, so this is the
-    strictest (one message per batch) reading of the same rule.
-    """
-    from kassa.operators.ranking import with_running_max
-    from kassa.sources import read_topic_table
-
-    raw = utf8_text("value")
-    j, r = F.col("j"), F.col("_raw")
-    m = read_topic_table(spark, tables_dir, "order_topic").select(
-        "partition", "offset", "timestamp", raw.alias("_raw"), text_fields(raw, ["order_id", "created_at"]).alias("j")
-    ).select(
-        "partition", "offset", "timestamp", field_text(j, r, "order_id").alias("order_id"),
-        order_time(field_text(j, r, "created_at")).alias("event_time"),
-    ).where(F.col("event_time").isNotNull())
-    seen = with_running_max(
-        m, [F.col("timestamp"), F.col("partition"), F.col("offset")], "event_time", "max_seen"
-    )
-    window_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 3600) + 1) * 3600)
-    watermark = F.col("max_seen") - F.make_dt_interval(secs=F.lit(allowance_s))
-    return seen.select(
-        "partition", "offset", "timestamp", "order_id", "event_time",
-        watermark.alias("watermark"), window_end.alias("window_end"),
-    ).where(F.col("window_end") <= F.col("watermark"))
-
-
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = [
     "order_log_sessions",
@@ -495,5 +461,4 @@ JOBS = [
     "shopping_stream_dedup",
     "order_stream_dedup",
     "customer_order_sessions",
-    "late_order_drops",
 ]

@@ -414,24 +414,6 @@ def test_order_message_landing_keeps_every_message(spark, tables):
     assert got == want
 
 
-def test_late_order_drops_match_a_replay(spark, tables):
-    msgs = []
-    for r, obj in _order_msgs(tables):
-        t = B.order_time(B.as_text(obj.get("created_at")) if obj else None)
-        if t is not None:
-            msgs.append(((_utc(r["timestamp"]), r["partition"], r["offset"]), t))
-    msgs.sort()
-    seen, want = None, set()
-    for (ts, p, o), t in msgs:
-        if seen is not None:
-            end = t.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
-            if end <= seen - dt.timedelta(hours=1):
-                want.add((p, o))
-        seen = t if seen is None else max(seen, t)
-    got = {(r["partition"], r["offset"]) for r in streams.late_order_drops(spark, tables).collect()}
-    assert got == want
-
-
 def test_session_windows_stream_emits_closed_sessions(spark, tmp_folder):
     # Made-up order messages for the test: customer 1 orders at 10:00 and 10:20, then at 13:00.
     inbox = os.path.join(tmp_folder, "inbox")
