@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.plans import customers, datasets, messages, models, order_watch, orders, products, receipts, sales, streams
+from kassa.plans import customers, datasets, messages, models, order_watch, orders, products, receipts, repairs, rollups, sales, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [sales, receipts, orders, customers, messages, streams, order_watch, datasets, products, models]
+_MODULES = [sales, receipts, orders, customers, messages, streams, order_watch, repairs, rollups, datasets, products, models]
 
 
 def catalogue() -> dict[str, Job]:
