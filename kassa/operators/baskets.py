@@ -7,8 +7,8 @@ that can be part of a frequent set), collected per customer into an array
 bounded by the number of frequent items, and each task multiplies its
 baskets' indicator matrix with itself (``X^T X``) in NumPy: per-task memory is
 O(m^2) for m frequent items, and only non-zero pair counts are shuffled.
-Triples are counted the same way for the candidates whose three sub-pairs are
-all frequent (Apriori pruning).
+Of triples each basket forms only those whose three pairs are all frequent
+(Apriori pruning).
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassa.operators.recommend import CELLS, portions, ranges
+
 # Functions of this module run inside Spark tasks; ship them by value so that
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,22 +79,43 @@ def pair_counts(vectors: DataFrame, m: int) -> DataFrame:
     )
 
 
-def triple_counts(vectors: DataFrame, m: int, candidates: np.ndarray) -> DataFrame:
-    """Baskets holding each candidate triple (rows of ``candidates``, indices a<b<c)."""
-    spark = vectors.sparkSession
-    shared = spark.sparkContext.broadcast(candidates.astype(np.int64))
+def triple_counts(vectors: DataFrame, m: int, pairs: DataFrame) -> DataFrame:
+    """``x, y, z, baskets``: baskets holding each triple ``x < y < z`` all of whose three ``pairs`` (``i < j``) are given.
+
+    Tasks know the pairs as a table of m * m bits for m frequent items, form the
+    triples of some baskets at once and count them before the shuffle.
+    """
+    known = pairs.select("i", "j").toArrow()
+    near = np.zeros((m, m), dtype=bool)
+    near[known.column("i").to_numpy(), known.column("j").to_numpy()] = True
+    shared = vectors.sparkSession.sparkContext.broadcast(np.packbits(near))
 
     def count(batches):
-        cand = shared.value
-        totals = np.zeros(len(cand), dtype=np.int64)
-        if len(cand):
-            for pdf in batches:
-                step = max(1, BATCH_CELLS // max(len(cand), 1))
-                for s in range(0, len(pdf), step):
-                    x = _indicator(pdf["idx"].iloc[s:s + step], m).astype(bool)
-                    totals += (x[:, cand[:, 0]] & x[:, cand[:, 1]] & x[:, cand[:, 2]]).sum(axis=0)
-        nz = np.nonzero(totals)[0]
-        yield pd.DataFrame({"t": nz.astype("int64"), "n": totals[nz]})
-
-    counts = vectors.select("idx").mapInPandas(count, "t long, n long").groupBy("t").agg(F.sum("n").alias("baskets"))
-    return counts
+        near = np.unpackbits(shared.value, count=m * m).astype(bool).reshape(m, m)
+        triples, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+        def out():
+            pair, z = np.divmod(triples, m)
+            return pa.record_batch({"x": pa.array(pair // m), "y": pa.array(pair % m), "z": pa.array(z), "n": pa.array(counts)})
+
+        for batch in batches:
+            lists = batch.column("idx")
+            item, lengths = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), lists.value_lengths().to_numpy(zero_copy_only=False)
+            after = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(item)) - 1  # larger items of the same basket
+            for some in portions(after, CELLS):
+                x, y = np.repeat(np.arange(len(item))[some], after[some]), ranges(np.arange(len(item))[some] + 1, after[some])
+                frequent = near[item[x], item[y]]
+                x, y = x[frequent], y[frequent]
+                for few in portions(after[y], CELLS):
+                    a, b, c = (item[i] for i in (np.repeat(x[few], after[y[few]]), np.repeat(y[few], after[y[few]]), ranges(y[few] + 1, after[y[few]])))
+                    frequent = near[a, c] & near[b, c]
+                    new, n = np.unique(((a * m + b) * m + c)[frequent], return_counts=True)
+                    triples, where = np.unique(np.r_[triples, new], return_inverse=True)
+                    counts = np.bincount(where, weights=np.r_[counts, n], minlength=len(triples)).astype(np.int64)
+                    if len(triples) > CELLS:
+                        yield out()
+                        triples, counts = triples[:0], counts[:0]
+        yield out()
+
+    rows = vectors.select(F.sort_array("idx").alias("idx")).mapInArrow(count, "x long, y long, z long, n long")
+    return rows.groupBy("x", "y", "z").agg(F.sum("n").alias("baskets"))

@@ -25,7 +25,7 @@ CELLS = 4_000_000  # products that a task holds at once
 SHARED_PAIRS = 10_000_000  # similarities sent to every task at once, 16 bytes each
 
 
-def _portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Slices of the rows whose sizes add up to about ``limit``, one row at least."""
     ends, start = np.cumsum(sizes), 0
     while start < len(sizes):
@@ -34,7 +34,7 @@ def _portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices ``starts[i] .. starts[i] + lengths[i]``, one range after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
@@ -56,8 +56,8 @@ def common_baskets(baskets: DataFrame, items: int) -> DataFrame:
             held, lengths = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), lists.value_lengths().to_numpy(zero_copy_only=False)
             size = np.repeat(lengths, lengths)  # of the basket around each item
             first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-            for some in _portions(size, CELLS):  # a very large basket is taken in parts
-                new = np.repeat(held[some], size[some]) * items + held[_ranges(first[some], size[some])]
+            for some in portions(size, CELLS):  # a very large basket is taken in parts
+                new = np.repeat(held[some], size[some]) * items + held[ranges(first[some], size[some])]
                 new, n = np.unique(new, return_counts=True)
                 pairs, where = np.unique(np.r_[pairs, new], return_inverse=True)
                 counts = np.bincount(where, weights=np.r_[counts, n]).astype(np.int64)
@@ -78,8 +78,7 @@ def best_items(baskets: DataFrame, key: str, similarities: DataFrame, items: int
     best of all ranges are merged.
     """
     similarities = similarities.select(F.col("i").cast("int"), F.col("j").cast("int"), "similarity")
-    ranges = similarities.count() // SHARED_PAIRS + 1
-    width = -(-items // ranges)
+    width = -(-items // (similarities.count() // SHARED_PAIRS + 1))
     best = None
     for low in range(0, items, width):
         some = similarities.where((F.col("j") >= low) & (F.col("j") < low + width)).toArrow().sort_by("i")
@@ -89,14 +88,14 @@ def best_items(baskets: DataFrame, key: str, similarities: DataFrame, items: int
         def score(batches: Iterator[pa.RecordBatch], shared=shared, low=low) -> Iterator[pa.RecordBatch]:
             bounds, others, values = shared.value
             for batch in batches:
-                for part in _portions(np.full(batch.num_rows, width), CELLS):
+                for part in portions(np.full(batch.num_rows, width), CELLS):
                     lists = batch.column("idx").slice(part.start, part.stop - part.start)
                     held, n = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), len(lists)
                     row = np.repeat(np.arange(n), lists.value_lengths().to_numpy(zero_copy_only=False))
                     total = np.zeros(n * width)
                     lengths = bounds[held + 1] - bounds[held]
-                    for few in _portions(lengths, CELLS):
-                        at = _ranges(bounds[held[few]], lengths[few])
+                    for few in portions(lengths, CELLS):
+                        at = ranges(bounds[held[few]], lengths[few])
                         total += np.bincount(np.repeat(row[few], lengths[few]) * width + others[at], weights=values[at], minlength=n * width)
                     here = (held >= low) & (held < low + width)
                     total[row[here] * width + held[here] - low] = 0

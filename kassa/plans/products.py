@@ -4,22 +4,16 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.config import cut_lineage
 from kassa.functions import clean_text, customer_key, integer_value
 from kassa.operators.baskets import basket_vectors, frequent_items, item_baskets, pair_counts, triple_counts
-from kassa.operators.ranking import with_position
 from kassa.operators.recommend import best_items, common_baskets
 from kassa.operators.sketches import misra_gries
 from kassa.plans.views import order_rows
 
-# Largest number of candidate triples counted in one pass over the baskets;
-# more candidates are counted in further passes.
-TRIPLES_PER_PASS = 2_000_000
-
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str, share: float = 0.01, k: int = 2000) -> DataFrame:
     """Products on more than ``share`` of order rows, from a Misra-Gries summary.
@@ -72,26 +66,11 @@ def frequent_product_sets(spark: SparkSession, tables_dir: str, share: float = 0
     pair_sets = pairs.join(F.broadcast(idx), "i").join(
         F.broadcast(idx.select(F.col("i").alias("j"), F.col("a").alias("b"))), "j"
     ).select(F.array_sort(F.array("a", "b")).alias("items"), F.lit(2).alias("size"), "baskets")
-    # Apriori candidates: (i, j, k) with all three pairs frequent.
-    p1 = pairs.select(F.col("i").alias("x"), F.col("j").alias("y"))
-    p2 = pairs.select(F.col("i").alias("x"), F.col("j").alias("z"))
-    p3 = pairs.select(F.col("i").alias("y"), F.col("j").alias("z"))
-    cands = p1.join(p2, "x").where(F.col("y") < F.col("z")).join(p3, ["y", "z"]).select("x", "y", "z")
-    cands = with_position(cands, [F.col("x"), F.col("y"), F.col("z")], name="t")
-    total = cands.count()
-    triple_parts = []
-    for start in range(0, total, TRIPLES_PER_PASS):
-        chunk = cands.where((F.col("t") >= start) & (F.col("t") < start + TRIPLES_PER_PASS)).orderBy("t")
-        arr = np.array([tuple(r) for r in chunk.select("x", "y", "z").collect()], dtype=np.int64).reshape(-1, 3)
-        counts = triple_counts(vectors, m, arr).where(F.col("baskets") >= min_b)
-        counts = counts.withColumn("t", F.col("t") + F.lit(start))
-        triple_parts.append(counts.join(cands, "t"))
-    sets = singles.unionByName(pair_sets)
-    for part in triple_parts:
-        named = part.join(F.broadcast(idx.select(F.col("i").alias("x"), F.col("a").alias("a"))), "x").join(
-            F.broadcast(idx.select(F.col("i").alias("y"), F.col("a").alias("b"))), "y"
-        ).join(F.broadcast(idx.select(F.col("i").alias("z"), F.col("a").alias("c"))), "z")
-        sets = sets.unionByName(named.select(F.array_sort(F.array("a", "b", "c")).alias("items"), F.lit(3).alias("size"), "baskets"))
+    named = triple_counts(vectors, m, pairs).where(F.col("baskets") >= min_b)
+    for place in ("x", "y", "z"):
+        named = named.join(F.broadcast(idx.select(F.col("i").alias(place), F.col("a").alias(f"item_{place}"))), place)
+    triples = named.select(F.array_sort(F.array("item_x", "item_y", "item_z")).alias("items"), F.lit(3).alias("size"), "baskets")
+    sets = singles.unionByName(pair_sets).unionByName(triples)
     return sets.select(
         F.col("items").cast("array<int>"), F.col("size").cast("int"), F.col("baskets").cast("long"),
         (F.col("baskets") / F.lit(c)).alias("support"),

@@ -87,11 +87,15 @@ def test_pair_and_triple_counts_match_brute_force(spark):
         for a, b in combinations(sorted(idx[x] for x in items_), 2):
             want[(a, b)] += 1
     assert got == dict(want)
-    cands = np.array(list(combinations(range(m), 3))[:50], dtype=np.int64)
-    tri = {r["t"]: r["baskets"] for r in triple_counts(vectors, m, cands).collect()}
-    for t, (a, b, cc) in enumerate(cands):
-        n = sum(1 for s in baskets.values() if {a, b, cc} <= {idx[x] for x in s})
-        assert tri.get(t, 0) == n
+    for least in (1, 25):  # all pairs, and the frequent ones
+        frequent = {pair for pair, n in want.items() if n >= least}
+        triples = Counter()
+        for items_ in baskets.values():
+            for triple in combinations(sorted(idx[x] for x in items_), 3):
+                triples[triple] += set(combinations(triple, 2)) <= frequent
+        given = spark.createDataFrame(sorted(frequent), "i long, j long")
+        found = {(r["x"], r["y"], r["z"]): r["baskets"] for r in triple_counts(vectors, m, given).collect()}
+        assert found and found == +triples
     assert c == len(baskets)
 
 
