@@ -6,7 +6,8 @@ to stand close together, and each is compared with a bounded window of
 neighbours.  Pairs that reach the similarity are united across all passes.
 Signs are taken around the mean of a large label, whose vectors may all point
 much the same way, and the passes grow with its rows, so that the chance to miss
-a pair stays below one in a million.
+a pair stays below one in a million.  A label so dense that this takes more work
+than comparing all its vectors is compared in blocks instead.
 The links of each vector are then counted within its united group, in blocks of
 bounded size, so that a group larger than a window loses no link.
 """
@@ -67,14 +68,14 @@ def passes_needed(rows: int, centre: np.ndarray, similarity: float, passes: int,
     """Passes after which a pair of a label is missed with a chance of ``MISSED``, ``passes`` at least.
 
     A pair stands within a window if it shares the first signs, as many as
-    split the rows into parts of a window's size.  More passes than would
-    compare each vector with every other are never made.
+    split the rows into parts of a window's size.  Where more passes were needed
+    than compare each vector with every other, the answer is 0.
     """
     common = min(float(centre @ centre), similarity)  # the usual cosine of two vectors
     same = 1 - np.arccos((similarity - common) / (1 - common + 1e-12)) / np.pi
     found = same ** max(0.0, np.log2(rows / window))
     needed = np.log(MISSED) / np.log1p(-min(found, 1 - 1e-12))
-    return max(passes, int(np.ceil(min(needed, rows / window))))
+    return max(passes, int(np.ceil(needed))) if needed <= max(passes, rows / window) else 0
 
 
 def _large_labels(units: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
@@ -118,7 +119,7 @@ def _large_labels(units: DataFrame, similarity: float, passes: int, window: int)
     return sums.repartition("label", "size").sortWithinPartitions("label", "size").mapInArrow(finish, "label string, size int, turns int, centre binary")
 
 
-def _passes(units: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
+def _passes(units: DataFrame, large: DataFrame, similarity: float, passes: int, window: int) -> DataFrame:
     """Links ``a, b`` of all passes, a forest for each partition."""
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,37 +158,47 @@ def _passes(units: DataFrame, similarity: float, passes: int, window: int) -> Da
 
     kinds = "turn int, code long, label string, size int, node long, unit binary"
     order = ["turn", "label", "size", "code", "node"]
-    large = saved(_large_labels(units, similarity, passes, window), "large-labels")
     units = units.join(F.broadcast(large), ["label", "size"], "left").withColumn("turns", F.coalesce("turns", F.lit(passes)))
     return units.mapInArrow(codes, kinds).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
 
 
-def _count_links(units: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """``node, n_links``: how many other vectors of its group each vector links with.
+def _compare_blocks(units: DataFrame, groups: DataFrame, similarity: float, links: bool) -> DataFrame:
+    """Compare every vector with all others of its group (``node``, ``component``).
 
-    Each row of a group is dealt to one of its blocks and compared with every
-    block, so a task holds two blocks at most.
+    Gives ``node, n``, how many each is similar to in a block, or with ``links``
+    a forest ``a, b`` of the links.  Each row of a group is dealt to one of its
+    blocks and compared with every block, so a task holds two blocks at most.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, rows = None, []
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, rows, trees = None, [], Forest()
 
-        def counted() -> pa.RecordBatch:
+        def compared() -> pa.RecordBatch:
             vectors = np.frombuffer(b"".join(r[2] for r in rows), dtype="<f8").reshape(len(rows), -1)
             nodes, asks = np.array([r[0] for r in rows], dtype=np.int64), np.array([r[1] for r in rows], dtype=bool)
-            others = vectors[~asks].T
-            found = np.concatenate([(part @ others >= similarity).sum(axis=1) for part in np.array_split(vectors[asks], 1 + asks.sum() // 256)])
-            return pa.record_batch({"node": pa.array(nodes[asks]), "n": pa.array(found.astype(np.int64))})
+            own, found, others = nodes[asks], [], nodes[~asks]
+            for some in np.array_split(np.arange(len(own)), 1 + len(own) // 256):
+                near = vectors[asks][some] @ vectors[~asks].T >= similarity
+                found.append(near.sum(axis=1))
+                for a, b in np.argwhere(near).tolist() if links else ():
+                    trees.link(int(own[some[a]]), int(others[b]))
+            return pa.record_batch({"node": pa.array(own), "n": pa.array(np.concatenate(found).astype(np.int64))})
 
         for batch in batches:
             for *cell, node, asks, unit in zip(*(c.to_pylist() for c in batch.columns)):
                 if rows and cell != at:
-                    yield counted()
+                    counted = compared()
+                    if not links:
+                        yield counted
                     rows = []
                 at = cell
                 rows.append((node, asks, unit))
         if rows:
-            yield counted()
+            counted = compared()
+            if not links:
+                yield counted
+        if links:
+            yield trees.edges()
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     rows = units.join(groups, "node").join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -196,7 +207,13 @@ def _count_links(units: DataFrame, groups: DataFrame, similarity: float) -> Data
     others = rows.select("component", every.alias("i"), F.col("own").alias("j"), "node", F.lit(False).alias("asks"), "unit")
     cells = queries.union(others)
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = cells.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(count, "node long, n long")
+    kind = "a long, b long" if links else "node long, n long"
+    return cells.repartition(parts, "component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(compare, kind)
+
+
+def _count_links(units: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """``node, n_links``: how many other vectors of its group each vector links with."""
+    counts = _compare_blocks(units, groups, similarity, links=False)
     return counts.groupBy("node").agg((F.sum("n") - 1).alias("n_links"))  # a vector is similar to itself
 
 
@@ -211,7 +228,12 @@ def similar_vectors(rows: DataFrame, similarity: float = SIMILARITY, passes: int
     repeat an id the first in value order takes part, and all return its result.
     """
     units = saved(unit_vectors(rows).groupBy("node").agg(F.min(F.struct("label", "size", "unit")).alias("v")).select("node", "v.*"), "units")
-    groups = saved(components(_passes(units, similarity, passes, window)), "vector-groups")
+    large = saved(_large_labels(units, similarity, passes, window), "large-labels")
+    links = _passes(units, large, similarity, passes, window)
+    if not large.where("turns = 0").isEmpty():  # labels too dense for passes are compared whole
+        dense = units.join(large.where("turns = 0"), ["label", "size"], "left_semi").select("node", F.xxhash64("label", "size").alias("component"))
+        links = links.union(_compare_blocks(units, dense, similarity, links=True))
+    groups = saved(components(links), "vector-groups")
     counts = saved(groups.join(_count_links(units, groups, similarity), "node"), "vector-links")
     return rows.select(F.col("vec_id").cast("long").alias("vec_id")).join(counts, F.col("vec_id") == F.col("node"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
