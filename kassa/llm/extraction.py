@@ -35,6 +35,9 @@ NEVER = frozenset("head title script style noscript template nav footer aside di
 MARKS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
 cookies dialog discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted promotion
 recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words beside a mark that still name a part of a page, as in "related-posts" or "comment-list".
+FURNITURE = frozenset("""a and area articles bar block box buttons by container content count for form have header icons inner items links list main more
+on page pages posts section stories the thread title to top widgets wrap wrapper you your""".split())
 # Elements inside a page's head; any other ends it.
 HEAD = frozenset("title script style noscript template base link meta".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -65,6 +68,7 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.never, self.marked, self.paths = [""], [-1], [False], [False], [0]
+        self.declared = [False]  # inside an article or main element, or one itself
         self.path_numbers: dict[tuple[int, str], int] = {}
         self.open, self.blocks = [0], []
         self.parts: list[str] = []
@@ -99,17 +103,18 @@ class Page(HTMLParser):
         self.end_head(tag)
         if self.tags[self.open[-1]] == "p" or self.tags[self.open[-1]] in HEADINGS and tag in HEADINGS:
             self.open.pop()
-        for at in range(len(self.open) - 1, max(0, len(self.open) - 12), -1):
-            if self.tags[self.open[at]] in ENDS.get(tag, ()):
+        for at in range(len(self.open) - 1, 0, -1) if tag in ENDS else ():
+            if self.tags[self.open[at]] in ENDS[tag]:
                 del self.open[at:]
             elif self.tags[self.open[at]] in SCOPES:
                 break
         above = self.open[-1]
-        inside = any(self.tags[x] in ("article", "main") for x in self.open[-8:])
+        inside = self.declared[above]
+        self.declared.append(inside or tag in ("article", "main"))
         self.tags.append(tag)
         self.parents.append(above)
         self.never.append(self.never[above] or tag in NEVER or tag == "header" and not inside or _hidden(attrs))
-        self.marked.append(tag == "form" or _marked(tag, attrs))
+        self.marked.append(tag == "form" or _marked(tag, attrs) and not (inside and _names_a_section(tag, attrs)))
         self.paths.append(self.path_numbers.setdefault((self.paths[above], tag), len(self.path_numbers) + 1))
         self.open.append(len(self.tags) - 1)
 
@@ -148,6 +153,14 @@ def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def _names_a_section(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether only the id of a section holds a marked word, among words that stand for a subject, as in "related-work" or "notice-period"."""
+    if tag != "section" or _marked(tag, [x for x in attrs if x[0] != "id"]):
+        return False
+    words = set(re.findall("[a-z]+", (dict(attrs).get("id") or "").lower()))
+    return bool(words - MARKS - FURNITURE)
+
+
 def _content(page: Page) -> list[Block]:
     """The blocks outside marked elements.
 
