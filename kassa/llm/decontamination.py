@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.config import table_path
-from kassa.llm.frames import saved, text_slices
+from kassa.llm.frames import saved, sent_to_tasks, text_slices
 
 WINDOW = 10
 BLOCK_WORDS = 300_000  # item words of one automaton
@@ -153,11 +153,11 @@ def find_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
 
 
 def _one_pass(docs: DataFrame, automaton: Automaton) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    shared = sent_to_tasks(docs.sparkSession, automaton)
     spans_at, items_at = docs.columns.index("hit_spans"), docs.columns.index("hit_items")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        automaton = shared()
         for batch in text_slices(batches, "text"):
             spans, items = batch.column("hit_spans").to_pylist(), batch.column("hit_items").to_pylist()
             for row, text in enumerate(batch.column("text")):

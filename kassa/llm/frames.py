@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from kassa.config import run_folder
 
@@ -40,6 +42,18 @@ def saved_by(df: DataFrame, column: str, name: str) -> DataFrame:
     return rows
 
 
+def sent_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function by which tasks get ``value``; each worker unpickles it once and needs no installed copy of its class."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> Any:
+        if "value" not in shared.value:
+            shared.value["value"] = pickle.loads(shared.value["pickled"])
+        return shared.value["value"]
+
+    return get
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``column``, a string or a list of numbers (one row at least)."""
     for batch in batches:

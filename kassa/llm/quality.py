@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.config import table_path
-from kassa.llm.frames import split_words, text_slices
+from kassa.llm.frames import sent_to_tasks, split_words, text_slices
 
 BUCKETS = 1 << 15  # of hashed words
 FACTORS = 8
@@ -170,18 +170,20 @@ def score(docs: DataFrame, machine: Machine | None) -> DataFrame:
     docs = docs.drop("score")
     if machine is None:
         return docs.withColumn("score", F.lit(0.5))
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    shared = sent_to_tasks(docs.sparkSession, machine)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            yield batch.append_column("score", pa.array(shared.value.score(features(batch.column("text")))))
+            yield batch.append_column("score", pa.array(shared().score(features(batch.column("text")))))
 
     return docs.mapInArrow(add, docs.withColumn("score", F.lit(0.5)).schema)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score ``threshold`` or more."""
-    return score(docs, train(docs, labels)).where(F.col("score") >= threshold).select(docs.columns)
+    """The rows of ``docs`` that score ``threshold`` or more, with a ``score`` of their own if they have one."""
+    own = next(name for i in range(len(docs.columns) + 1) if (name := f"score_{i}") not in docs.columns)
+    scored = score(docs.withColumnRenamed("score", own), train(docs, labels)).where(F.col("score") >= threshold)
+    return scored.drop("score").withColumnRenamed(own, "score").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import hashlib
 import itertools
+import os
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from kassa.llm import bpe, chat, decontamination, extraction, graph, licenses, quality, sharding, similarity, token_files, vectors
@@ -117,6 +121,18 @@ def test_no_pair_of_a_large_dense_label_is_missed(spark):
     assert expected.min() > 0 and sum(found[i] != n for i, n in enumerate(expected.tolist())) == 0
 
 
+def test_a_label_too_dense_for_passes_is_compared_whole(spark, monkeypatch):
+    # Made-up vectors with a usual cosine of 0.9, most of them just not similar enough.
+    monkeypatch.setattr(vectors, "BLOCK", 700)
+    random = np.random.default_rng(4)
+    units = np.c_[np.full(3000, np.sqrt(0.9)), np.sqrt(0.1) * (lambda x: x / np.linalg.norm(x, axis=1, keepdims=True))(random.normal(size=(3000, 24)))]
+    near = units @ units.T >= 0.93
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "embedding": pa.array(list(units)), "label": np.zeros(3000, dtype=np.int32)}))
+    assert vectors.passes_needed(3000, units.mean(axis=0), 0.93, vectors.PASSES, vectors.WINDOW) == 0
+    found = {r.vec_id: r.n_links for r in vectors.similar_vectors(rows).collect()}
+    assert [found[i] for i in range(3000)] == (near.sum(axis=1) - 1).tolist() and near.sum() > 3000
+
+
 def test_encoding_and_decoding_equal_the_library(docs, empty):
     text = bpe.read_tokenizer()
     library = Tokenizer.from_str(text)
@@ -254,6 +270,25 @@ def test_wrappers_and_an_open_head_keep_their_article():
         assert extraction.main_text(page) == text, page
 
 
+def test_sections_of_an_article_stay_whatever_their_id():
+    # Made-up pages.
+    text = "A paragraph, long enough to read. It has sentences, commas, and so on."
+    for name in ("related-work", "social-history", "notice-period", "comment-on-law"):
+        assert extraction.main_text(f"<article><p>{text}</p><section id={name}><h2>Part</h2><p>{text}</p></section></article>") == f"{text}\nPart\n{text}", name
+    for name in ("comments", "related-posts", "comment-list", "share"):
+        assert extraction.main_text(f"<article><p>{text}</p><section id={name}><p>{text}</p></section></article>") == text, name
+    deep = "<div>" * 30 + "<header><h1>Title</h1></header>" + f"<p>{text}</p>" + "</div>" * 30
+    assert extraction.main_text(f"<article>{deep}</article>") == f"Title\n{text}"
+
+
+def test_operators_run_where_the_package_is_not_installed(spark, docs):
+    # What tasks get names no class of the package.
+    for value in (decontamination.Automaton([(1, [b"a"])]), quality.Machine(0.1, np.zeros((quality.STATISTICS, quality.RANGES - 1)))):
+        pickled = cloudpickle.dumps(value)
+        code = "import pickle, sys; sys.path = [p for p in sys.path if p]; pickle.load(sys.stdin.buffer); assert 'kassa' not in sys.modules"
+        subprocess.run([sys.executable, "-c", code], input=pickled, cwd="/", check=True, env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+
+
 def test_one_long_element_leaves_the_other_paragraphs():
     # Made-up pages without an article element.
     text = "A paragraph, long enough to read. It has sentences, commas, and so on."
@@ -302,6 +337,7 @@ def test_quality_on_held_out_documents(spark, medium, docs, empty):
     good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
     assert np.mean([a > b for a in good for b in bad]) > 0.95 and np.mean([r.predicted == r.quality for r in scored]) > 0.9
     none = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.keep_good(docs.withColumn("score", docs.text), none).where("score <=> text").count() == len(TEXTS)
     assert quality.keep_good(docs, none).count() == len(TEXTS) and quality.score(empty, None).count() == 0
 
 
