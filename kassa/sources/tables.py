@@ -32,7 +32,7 @@ def read_csv(
     Text stays as it is, white space included; an empty field, one of
     ``MISSING`` and ``null_value`` give null, and so does text that isn't of its
     column's type.  ``schema`` applies by position.  Without it the types are
-    found from all values, in an extra pass over the data.
+    found from all values, in an extra pass over the data; a column without any is text.
 
     A record with more or fewer fields than the header fails the query.  Each
     file is read by one task, as a quoted line break may stand anywhere, so a

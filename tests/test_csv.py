@@ -51,7 +51,7 @@ def test_any_file_of_another_width_is_refused(spark, tmp_folder, wrong):
 def test_types_are_found_beside_missing_values(spark, tmp_folder):
     with open(f"{tmp_folder}/t.csv", "w") as file:
         file.write("a,b.c,d,e,f,g\n1,NA,2024-01-02,2024-01-02 03:04:05,x,\nNA,2.5,,n/a,1,\n3000000000,1,2024-02-29,2024-02-29T00:00:00Z,2,\n")
-    assert read_csv(spark, f"{tmp_folder}/t.csv").dtypes == [("a", "bigint"), ("b.c", "double"), ("d", "date"), ("e", "timestamp"), ("f", "string"), ("g", "int")]
+    assert read_csv(spark, f"{tmp_folder}/t.csv").dtypes == [("a", "bigint"), ("b.c", "double"), ("d", "date"), ("e", "timestamp"), ("f", "string"), ("g", "string")]  # without values: text
 
 
 def test_publishing_again_adds_to_the_topic(spark, tmp_folder):
