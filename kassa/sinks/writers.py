@@ -5,7 +5,9 @@ a restart from the stream checkpoint writes no batch twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,25 +46,31 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _snapshots(spark, path: str) -> list[int]:
-    """Batch ids up to which snapshots of the store at ``path`` were written."""
+def _snapshot(spark, path: str) -> tuple[int, list[Row]] | None:
+    """The batch id that the latest snapshot of the store at ``path`` covers, and
+    the snapshot that holds each bucket of keys (``bucket, version, buckets``)."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}.snapshots")
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}.index")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len("upto="):]))
-    return sorted(out)
-
-
-def _resolve(parts: list[DataFrame], keys: list[str], order: list[Column]) -> DataFrame:
-    data = parts[0]
-    for p in parts[1:]:
-        data = data.unionByName(p, allowMissingColumns=True)
+        return None
+    done = [
+        int(status.getPath().getName().removeprefix("upto=")) for status in fs.listStatus(hpath)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    return (max(done), spark.read.parquet(f"{path}.index/upto={max(done)}").collect()) if done else None
+
+
+def _snapshot_rows(spark, path: str, index: list[Row]) -> DataFrame:
+    folders = [f"{path}.snapshots/upto={r['version']}/_bucket={r['bucket']}" for r in index]
+    return spark.read.option("mergeSchema", True).parquet(*folders)
+
+
+def _union(parts: list[DataFrame | None]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [p for p in parts if p is not None])
+
+
+def _resolve(data: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     values = [c for c in data.columns if c not in keys]
     row = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("_row")
     return data.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
@@ -78,22 +86,6 @@ def _read_log(spark, path: str, schema: T.StructType | None = None) -> DataFrame
         return None
 
 
-def _store_parts(spark, path: str, base: DataFrame | None, upto: int | None, schema=None) -> list[DataFrame]:
-    """The log batches after the latest snapshot (up to ``upto`` when given)
-    and the snapshot, or ``base`` when the store was never compacted."""
-    done = _snapshots(spark, path)
-    last = done[-1] if done else None
-    log = _read_log(spark, path, schema)
-    if log is not None:
-        if last is not None:
-            log = log.where(F.col("batch_id") > last)
-        if upto is not None:
-            log = log.where(F.col("batch_id") <= upto)
-    if last is not None:
-        base = spark.read.parquet(f"{path}.snapshots/upto={last}")
-    return [p for p in (log, base) if p is not None]
-
-
 def write_keyed_table(df: DataFrame, target: str, keys: list[str], batch_id: int, order: list[str] | None = None) -> None:
     """Upsert a micro-batch into the keyed table at ``target``: within the batch
     the row with the greatest ``order`` wins per key, and the batch lands in
@@ -117,27 +109,52 @@ def read_keyed_store(
     every logged row.  When the store has been compacted, the latest snapshot
     replaces the base and the batches it covers are pruned from the read.
     """
-    parts = _store_parts(spark, path, base, None, schema)
-    if not parts:
+    log, snapshot = _read_log(spark, path, schema), _snapshot(spark, path)
+    if snapshot:
+        base = _snapshot_rows(spark, path, snapshot[1])
+        log = log.where(F.col("batch_id") > snapshot[0]) if log is not None else None
+    if log is None and base is None:
         raise ValueError(f"keyed store {path} is empty and has no base")
-    return _resolve(parts, keys, order)
+    return _resolve(_union([log, base]), keys, order)
+
 
+def compact_keyed_store(
+    spark, path: str, keys: list[str], order: list[Column], base: DataFrame | None = None, buckets: int = 64,
+) -> int | None:
+    """Bring the store's snapshot up to date with every batch so far.
 
-def compact_keyed_store(spark, path: str, keys: list[str], order: list[Column], base: DataFrame | None = None) -> int | None:
-    """Write the store's current rows as a snapshot covering every batch so far.
+    Keys are dealt into ``buckets`` by their hash.  The first snapshot holds all
+    of them; each later one reads and writes only the buckets that newer batches
+    touched and takes the others over from earlier snapshots.  The number of
+    buckets is set by the first snapshot: choose it so that one bucket fits a task.
+    A snapshot counts once its index is written, last of all, so an attempt that
+    failed halfway is never read.  Files that it replaces stay, as a running
+    query may still read them.
 
-    Later reads start from the snapshot and read only newer batches, so the
-    cost of a read stops growing with the length of the log.  Batches written
-    while compacting are left to later reads.  Returns the batch id the
+    Later reads start from the snapshot and read only newer batches.  Batches
+    written while compacting are left to later reads.  Returns the batch id the
     snapshot covers (None for an empty log).
     """
-    log = _read_log(spark, path)
+    log, snapshot = _read_log(spark, path), _snapshot(spark, path)
     upto = log.agg(F.max("batch_id")).first()[0] if log is not None else None
-    if upto is None or upto in _snapshots(spark, path):
+    if upto is None or (snapshot and upto <= snapshot[0]):
         return upto
-    _resolve(_store_parts(spark, path, base, upto), keys, order).write.mode("overwrite").parquet(
-        f"{path}.snapshots/upto={upto}"
-    )
+    last, index = snapshot or (None, [])
+    buckets = index[0]["buckets"] if index else buckets
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    log = log.where(F.col("batch_id") <= upto)
+    if index:
+        log = log.where(F.col("batch_id") > last)
+        touched = {r[0] for r in log.select(bucket).distinct().collect()}  # at most one row for each bucket
+        old = [r for r in index if r["bucket"] in touched]
+        base = _snapshot_rows(spark, path, old) if old else None
+    rows = _union([log, base]).withColumn("batch_id", F.col("batch_id").cast("long")).withColumn("_bucket", bucket)
+    target = f"{path}.snapshots/upto={upto}"
+    _resolve(rows.repartition("_bucket"), ["_bucket", *keys], order).write.partitionBy("_bucket").mode("overwrite").parquet(target)
+    versions = {r["bucket"]: r["version"] for r in index}
+    versions |= {r[0]: upto for r in spark.read.parquet(target).select("_bucket").distinct().collect()}
+    places = spark.createDataFrame([(b, v, buckets) for b, v in versions.items()], "bucket int, version long, buckets int")
+    places.coalesce(1).write.mode("overwrite").parquet(f"{path}.index/upto={upto}")
     return upto
 
 

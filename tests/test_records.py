@@ -15,7 +15,7 @@ from kassa.operators.ranking import first_n, number_rows, sort_by_date
 from kassa.operators.records import coerce_numeric, flatten_record, parse_day_first_date, parse_json_strings, parse_json_typed
 from kassa.plans import datasets
 from kassa.schemas import SHOPPING_FIELDS
-from kassa.sinks import read_keyed_store, write_keyed_table
+from kassa.sinks import compact_keyed_store, read_keyed_store, write_keyed_table
 
 
 def test_flatten_record(spark):
@@ -90,6 +90,37 @@ def test_write_keyed_table_latest_batch_wins(spark, tmp_folder):
     assert got == {"7": "2.00", "8": "3.00"}
 
 
+def test_compaction_rewrites_touched_buckets_alone(spark, tmp_folder):
+    target, order = os.path.join(tmp_folder, "orders"), [F.col("batch_id")]
+    columns = "order_id string, total int"
+
+    def current():
+        return {r.order_id: r.total for r in read_keyed_store(spark, target, ["order_id"], order).collect()}
+
+    want = {str(i): i for i in range(100)}
+    base = spark.createDataFrame([("base", -1)], columns).withColumn("batch_id", F.lit(-1).cast("long"))
+    write_keyed_table(spark.createDataFrame(list(want.items()), columns), target, ["order_id"], 0)
+    assert compact_keyed_store(spark, target, ["order_id"], order, base, buckets=8) == 0
+    want["base"] = -1
+    assert current() == want
+
+    # A later batch has one more column and touches two keys, so at most two buckets.
+    write_keyed_table(spark.createDataFrame([("7", 700, "x"), ("new", 1, "y")], f"{columns}, note string"), target, ["order_id"], 1)
+    want |= {"7": 700, "new": 1}
+    assert compact_keyed_store(spark, target, ["order_id"], order) == 1
+    assert compact_keyed_store(spark, target, ["order_id"], order) == 1
+    assert len([f for f in os.listdir(f"{target}.snapshots/upto=0") if f.startswith("_bucket=")]) == 8
+    assert 1 <= len([f for f in os.listdir(f"{target}.snapshots/upto=1") if f.startswith("_bucket=")]) <= 2
+    assert current() == want
+
+    # A snapshot without its index, as a failed attempt leaves it, isn't read.
+    spark.createDataFrame([("7", 0, 9, 0)], f"{columns}, batch_id long, _bucket int").write.partitionBy("_bucket").parquet(f"{target}.snapshots/upto=2")
+    assert current() == want
+    write_keyed_table(spark.createDataFrame([("8", 800)], columns), target, ["order_id"], 2)
+    assert compact_keyed_store(spark, target, ["order_id"], order) == 2
+    assert current() == want | {"8": 800}
+
+
 def test_prepare_and_publish_csv_pipelines(spark, small, tmp_folder):
     raw = os.path.join(tmp_folder, "raw")
     spark.read.parquet(f"{small}/shopping_rows.parquet").write.option("header", True).csv(raw)
