@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -91,6 +92,37 @@ def test_each_alert_is_written_once_across_restarts(spark, small, tmp_folder):
     assert len(got) > 0.7 * len(expected)  # the rest can still be ended by late messages
 
 
+def expected_followups(rows):
+    orders = defaultdict(list)
+    for r, order, _ in timed(rows):
+        if (key := B.as_text(order.get("order_id"))) is not None:
+            orders[key].append((utc(r["timestamp"]), r["partition"], r["offset"], B.as_text(order.get("customer_id")), B.amount(order.get("total"))))
+    for key, sent in orders.items():
+        sent.sort(key=lambda m: m[:3])
+        opened, _, _, customer, amount = sent[0]
+        if amount is None:
+            priced = next((m for m in sent if m[4] is not None), None)
+            settled = priced is not None and priced[0] - opened <= dt.timedelta(days=3)
+            yield (key, customer, opened, priced[0], priced[4].quantize(Decimal("0.01"), ROUND_HALF_UP)) if settled else (key, customer, opened, None, None)
+
+
+def followups(df):
+    return Counter((r.order_id, r.customer_id, utc(r.opened_at), r.settled_at and utc(r.settled_at), r.total) for r in df.collect())
+
+
+def test_orders_without_a_total_are_followed_up(spark, tables):
+    want = Counter(expected_followups(B.read(f"{tables}/order_topic.parquet")))
+    assert want and followups(order_watch.unpriced_order_followup(spark, tables)) == want
+
+
+def test_each_followup_is_written_once_across_restarts(spark, small, tmp_folder):
+    for _ in parts(spark, small, f"{tmp_folder}/topic", 3):
+        orders = order_watch.priced_orders(read_topic_files(spark, f"{tmp_folder}/topic"))
+        order_watch.start_price_followup(orders, f"{tmp_folder}/log", f"{tmp_folder}/checkpoint")
+    got = followups(spark.read.parquet(f"{tmp_folder}/log"))
+    assert got and got <= Counter(expected_followups(B.read(f"{small}/order_topic.parquet")))
+
+
 def test_spells_are_the_same_in_any_order():
     times = np.random.default_rng(2).integers(0, 400, 60)
     whole = merge_times([], *np.unique(times, return_counts=True), 9)
