@@ -17,11 +17,11 @@ from kassa.functions import customer_key, decode_payload, norm_label, order_time
 from kassa.functions.json import field_amount, field_text, text_fields
 from kassa.operators.records import utf8_text
 from kassa.plans.sales import join_customers
-from kassa.plans.views import customer_rows, enrich_receipts, parsed_order_messages, parsed_shopping_messages
+from kassa.plans.views import customer_rows, enrich_receipts, order_topic, parsed_order_messages, parsed_shopping_messages
 from kassa.schemas import ORDER_FIELDS, SHOPPING_FIELDS
 from kassa.sinks import read_keyed_store, stamp_batch_id, write_batch_partition
-from kassa.sources import read_table, stream_topic_table
-from kassa.streaming import read_batch_log, run_micro_batches, run_to_keyed_log
+from kassa.sources import read_table, read_topic_table, stream_topic_table
+from kassa.streaming import read_batch_log, replay_to_end, run_micro_batches, run_to_keyed_log
 
 MERGE_SESSIONS_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 FACT_COLUMNS = SHOPPING_FIELDS + ["batch_id", "total", "day_of_week"]
@@ -185,104 +185,75 @@ def enriched_order_stream(spark: SparkSession, tables_dir: str, trigger: str | N
 
 # ------------------------------------------------------------ event-time windows
 
-def hourly_order_totals(messages: DataFrame, allowance: str = "21 days") -> DataFrame:
-    """Streaming order count and revenue per hour of order creation."""
+def _replay_windows(spark: SparkSession, name: str, windows, stored: DataFrame, streamed: DataFrame, time: str, ahead: str) -> DataFrame:
+    """The rows that ``windows`` of the ``streamed`` events writes in append mode, each window once, up to the last one."""
+    folder = run_folder(spark, name)
+    replay_to_end(
+        stored, streamed, time, ahead, f"{folder}/ending",
+        lambda events: run_to_keyed_log(windows(events), f"{folder}/log", f"{folder}/checkpoint", output_mode="append"),
+    )
+    return spark.read.parquet(f"{folder}/log").drop("batch_id")
+
+
+def order_amounts(messages: DataFrame) -> DataFrame:
+    """``event_time`` and ``amount`` of each order message with a creation time."""
     raw = utf8_text("value")
-    m = messages.select(raw.alias("_raw"), text_fields(raw, ["created_at", "total"]).alias("j")).select(
+    return messages.select(raw.alias("_raw"), text_fields(raw, ["created_at", "total"]).alias("j")).select(
         order_time(field_text(F.col("j"), F.col("_raw"), "created_at")).alias("event_time"),
         field_amount(F.col("j"), F.col("_raw"), "total").alias("amount"),
     ).where(F.col("event_time").isNotNull())
-    agg = m.withWatermark("event_time", allowance).groupBy(F.window("event_time", "1 hour")).agg(
+
+
+def hourly_windows(amounts: DataFrame, allowance: str = "21 days") -> DataFrame:
+    """Count and sum of the streamed ``amounts`` per hour of ``event_time``."""
+    agg = amounts.withWatermark("event_time", allowance).groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
     )
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "messages", "revenue")
 
 
-def _run_windows(spark, stream: DataFrame, keys: list[str], name: str, output_mode: str, trigger: str | None,
-                 open_rows=None) -> DataFrame:
-    """Run a windowed aggregate into a batch log and return its final rows.
-
-    ``append`` emits each window once, after the lateness allowance has
-    passed; windows still open when a bounded replay ends are then read from
-    the query's checkpointed state (``open_rows`` maps the state store's
-    key/value rows to output rows).  ``update`` re-emits changed windows every
-    trigger instead.  The log keeps the latest emission per window either way.
-    """
-    folder = run_folder(spark, name)
-    checkpoint = f"{folder}/checkpoint"
-    run_to_keyed_log(stream, f"{folder}/log", checkpoint, trigger=trigger, output_mode=output_mode)
-    parts = []
-    try:
-        parts.append(read_batch_log(spark, f"{folder}/log", keys))
-    except ValueError:
-        pass
-    if output_mode == "append" and open_rows is not None and not trigger:
-        try:
-            parts.append(open_rows(spark.read.format("statestore").load(checkpoint)))
-        except Exception as err:  # a replay of an empty topic leaves no state
-            if "STDS_" not in str(err) and "does not exist" not in str(err):
-                raise
-    if not parts:
-        raise ValueError(f"{name}: the stream produced no rows")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _open_sum(value: str = "value") -> F.Column:
-    """A decimal sum from its aggregation buffer: null while nothing was added."""
-    return F.when(~F.col(f"{value}.isEmpty"), F.col(f"{value}.sum"))
-
-
-def _open_hourly(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("value.count").alias("messages"), _open_sum().cast("decimal(38,2)").alias("revenue"),
-    )
+def hourly_order_totals(messages: DataFrame, allowance: str = "21 days") -> DataFrame:
+    """Streaming order count and revenue per hour of order creation."""
+    return hourly_windows(order_amounts(messages), allowance)
 
 
-def hourly_order_totals_stream(spark: SparkSession, tables_dir: str, output_mode: str = "append", trigger: str | None = None) -> DataFrame:
+def hourly_order_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly order totals from the order stream, windows on creation time;
     each window is written once, after the 21-day allowance has passed."""
-    out = _run_windows(
-        spark, hourly_order_totals(_order_stream(spark, tables_dir)), ["window_start"], "hourly_order_totals",
-        output_mode, trigger, open_rows=_open_hourly,
-    )
-    return out.select("window_start", "window_end", "messages", "revenue")
+    stored, streamed = order_amounts(order_topic(spark, tables_dir)), order_amounts(_order_stream(spark, tables_dir))
+    return _replay_windows(spark, "hourly_order_totals", hourly_windows, stored, streamed, "event_time", "22 DAYS")
 
 
-def sliding_mall_sales(messages: DataFrame, allowance: str = "30 days") -> DataFrame:
-    """Streaming revenue per mall in one-hour windows sliding every 15 minutes of message time."""
-    parsed = parsed_shopping_messages(messages)
-    m = parsed.select(
+def mall_amounts(messages: DataFrame) -> DataFrame:
+    """``timestamp``, normalised ``mall`` and ``revenue`` of each shopping message."""
+    return parsed_shopping_messages(messages).select(
         "timestamp", norm_label("shopping_mall").alias("mall"), (F.col("price") * F.col("quantity")).alias("revenue")
     )
-    agg = m.withWatermark("timestamp", allowance).groupBy(F.window("timestamp", "1 hour", "15 minutes"), "mall").agg(
+
+
+def sliding_windows(amounts: DataFrame, allowance: str = "30 days") -> DataFrame:
+    """Revenue per mall in one-hour windows sliding every 15 minutes of message time."""
+    agg = amounts.withWatermark("timestamp", allowance).groupBy(F.window("timestamp", "1 hour", "15 minutes"), "mall").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")
     )
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "mall", "messages", "revenue")
 
 
-def _open_sliding(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("key.mall").alias("mall"), F.col("value.count").alias("messages"),
-        _open_sum().cast("decimal(38,2)").alias("revenue"),
-    )
+def sliding_mall_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding one-hour mall revenue from the shopping stream; each window is
+    written once, after the 30-day allowance has passed."""
+    stored, streamed = read_topic_table(spark, tables_dir, "shopping_topic"), mall_amounts(_shopping_stream(spark, tables_dir))
+    return _replay_windows(spark, "sliding_mall_sales", sliding_windows, stored, streamed, "timestamp", "31 DAYS")
 
 
-def sliding_mall_sales_stream(spark: SparkSession, tables_dir: str, output_mode: str = "append", trigger: str | None = None) -> DataFrame:
-    """Sliding one-hour mall revenue from the shopping stream; finished windows
-    are appended once, open ones come from the checkpointed state at the end."""
-    out = _run_windows(
-        spark, sliding_mall_sales(_shopping_stream(spark, tables_dir)), ["window_start", "mall"], "sliding_mall_sales",
-        output_mode, trigger, open_rows=_open_sliding,
-    )
-    return out.select("window_start", "window_end", "mall", "messages", "revenue")
+# ------------------------------------------------------------ stream dedup
 
+def _replay_keys(spark: SparkSession, name: str, stream: DataFrame, key: str, trigger: str | None) -> DataFrame:
+    """The latest row per key that the aggregate ``stream`` writes in update mode."""
+    folder = run_folder(spark, name)
+    run_to_keyed_log(stream, f"{folder}/log", f"{folder}/checkpoint", trigger=trigger)
+    return read_batch_log(spark, f"{folder}/log", [key])
 
-# ------------------------------------------------------------ stream dedup
 
 def arrival():
     return F.struct("timestamp", "partition", "offset")
@@ -317,7 +288,7 @@ def first_shopping_messages(messages: DataFrame, retention: str | None = None) -
 
 def shopping_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
     """The shopping stream reduced to its first message per invoice number."""
-    return _run_windows(spark, first_shopping_messages(_shopping_stream(spark, tables_dir)), ["invoice_no"], "shopping_stream_dedup", "update", trigger)
+    return _replay_keys(spark, "shopping_stream_dedup", first_shopping_messages(_shopping_stream(spark, tables_dir)), "invoice_no", trigger)
 
 
 def first_order_messages(messages: DataFrame, retention: str | None = None) -> DataFrame:
@@ -328,7 +299,7 @@ def first_order_messages(messages: DataFrame, retention: str | None = None) -> D
 
 def order_stream_dedup(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
     """The order stream reduced to its first message per order id."""
-    return _run_windows(spark, first_order_messages(_order_stream(spark, tables_dir)), ["order_id"], "order_stream_dedup", "update", trigger)
+    return _replay_keys(spark, "order_stream_dedup", first_order_messages(_order_stream(spark, tables_dir)), "order_id", trigger)
 
 
 # ------------------------------------------------------------ sessions
@@ -346,8 +317,8 @@ def order_events(messages: DataFrame) -> DataFrame:
     ).where(F.col("customer_key").isNotNull() & F.col("event_time").isNotNull())
 
 
-def order_sessions(messages: DataFrame, gap_seconds: int = 1800, allowance: str = "21 days") -> DataFrame:
-    """Streaming sessions of each customer's orders: each next order less than
+def session_windows(events: DataFrame, gap_seconds: int = 1800, allowance: str = "21 days") -> DataFrame:
+    """Streaming sessions of each customer's ``order_events``: each next order less than
     ``gap_seconds`` after the previous one stays in the session.  In append
     mode a session is written once the watermark (latest creation time minus
     ``allowance``) has passed its end.
@@ -356,9 +327,8 @@ def order_sessions(messages: DataFrame, gap_seconds: int = 1800, allowance: str
     gap is therefore one microsecond (the timestamp resolution) shorter, and
     the microsecond is added back to the session end.
     """
-    events = order_events(messages).withWatermark("event_time", allowance)
     gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    s = events.groupBy("customer_key", F.session_window("event_time", gap)).agg(
+    s = events.withWatermark("event_time", allowance).groupBy("customer_key", F.session_window("event_time", gap)).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
     )
     return s.select(
@@ -367,33 +337,25 @@ def order_sessions(messages: DataFrame, gap_seconds: int = 1800, allowance: str
     )
 
 
-def _open_sessions(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col("value.customer_key").alias("customer_key"), F.col("value.session_window.start").alias("session_start"),
-        (F.col("value.session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-        F.col("value.count").alias("messages"),
-        _open_sum().cast("decimal(38,2)").alias("revenue"),
-    )
+def order_sessions(messages: DataFrame, gap_seconds: int = 1800, allowance: str = "21 days") -> DataFrame:
+    """``session_windows`` of order messages."""
+    return session_windows(order_events(messages), gap_seconds, allowance)
 
 
-def customer_order_sessions(spark: SparkSession, tables_dir: str, trigger: str | None = None) -> DataFrame:
+def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order sessions per customer from the order stream.
 
     Session windows run in append mode: a session is written once the
-    watermark has passed its end; sessions still open when the replay ends
-    are read from the checkpointed state.  Orders are merged into sessions
-    before the shuffle, so a hot customer sends few rows to its task.
+    watermark has passed its end.  Orders are merged into sessions before the
+    shuffle, so a hot customer sends few rows to its task.
     """
     before = spark.conf.get(MERGE_SESSIONS_FIRST)
     spark.conf.set(MERGE_SESSIONS_FIRST, "true")  # a stream keeps the settings it started with
     try:
-        out = _run_windows(
-            spark, order_sessions(_order_stream(spark, tables_dir)), ["customer_key", "session_start"],
-            "customer_order_sessions", "append", trigger, open_rows=_open_sessions,
-        )
+        stored, streamed = order_events(order_topic(spark, tables_dir)), order_events(_order_stream(spark, tables_dir))
+        return _replay_windows(spark, "customer_order_sessions", session_windows, stored, streamed, "event_time", "22 DAYS")
     finally:
         spark.conf.set(MERGE_SESSIONS_FIRST, before)
-    return out.select("customer_key", "session_start", "session_end", "messages", "revenue")
 
 
 def order_log_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
@@ -405,7 +367,6 @@ def order_log_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int =
     many tasks instead of one.
     """
     from kassa.operators.sessions import session_starts
-    from kassa.sources import read_topic_table
 
     events = order_events(read_topic_table(spark, tables_dir, "order_topic"))
     tagged = session_starts(events, "customer_key", "event_time", gap_seconds, tie=["partition", "offset"])
