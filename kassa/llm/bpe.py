@@ -5,8 +5,8 @@ Words are split at white space, where no token of a word tokenizer can cross.
 1. Texts are cut into blocks of some megabytes.  A block keeps its distinct words,
    and for every position of its texts the place of the word among them.
 2. The words of all blocks meet in buckets by their hash, where the ``tokenizers``
-   library encodes each distinct word of the corpus once.  A frequent word comes
-   once from each block, however often it stands there.
+   library encodes each distinct word once for 32 GB of text.  A frequent word
+   comes once from each block, however often it stands there.
 3. The ids return to their blocks and are joined back by position.
 
 Decoding joins ids with the pieces of the vocabulary.
@@ -36,6 +36,8 @@ from kassa.llm.frames import saved_by, spans, split_words, text_slices
 WORD_TABLE_SIZE = 250_000  # words that a task remembers at most
 BLOCK_BYTES = 8 << 20  # text whose words are looked up together
 BLOCKS_A_BUCKET = 4
+MOST_BUCKETS = 64  # runs that the words of a block are dealt into at most
+BLOCKS_A_GROUP = 4096  # 32 GB of text, for which each distinct word is encoded once
 HASH_BITS = 31
 
 
@@ -199,19 +201,22 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     ]))
 
 
-def word_ids(blocks: DataFrame, tokenizer: str, buckets: int) -> DataFrame:
+def word_ids(blocks: DataFrame, tokenizer: str, buckets: int, groups: int = 1) -> DataFrame:
     """The ids of the ``words`` of all blocks, in runs: ``block``, ``first`` (index of the run's first word), compressed ``lengths`` and ``ids``.
 
-    Each bucket holds a range of hashes, so all copies of a word meet in one and
-    the word is encoded once.  A task remembers the words of one bucket at a time.
+    Blocks are dealt into ``groups``, and the words of a group into ``buckets``
+    by ranges of their hashes, so all copies of a word in a group meet in one
+    bucket and the word is encoded once for them.  A task remembers the words of
+    one bucket at a time.  With more blocks the groups grow in number and the
+    buckets don't, so there are never more than ``buckets`` runs for each block.
     """
     shared = blocks.sparkSession.sparkContext.broadcast(tokenizer)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch.column("block").to_pylist(), batch.column("words")):
-                words = _unsqueeze_words(words.as_py())
-                bucket = _hashes(words) * buckets >> HASH_BITS
+                words, group = _unsqueeze_words(words.as_py()), sum(divmod(block, 1 << 32)) % groups
+                bucket = (_hashes(words) * buckets >> HASH_BITS) + group * buckets
                 first = np.flatnonzero(np.diff(bucket, prepend=-1))
                 runs = [_squeeze_words(words[a:b]) for a, b in zip(first.tolist(), [*first[1:].tolist(), len(words)])]
                 yield pa.record_batch({
@@ -249,8 +254,8 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         raise ValueError("this tokenizer keeps white space, so its words can't be encoded one by one")
     docs = docs.drop("tokens")
     blocks = saved_by(text_blocks(docs), "block", "text-blocks")
-    # Blocks share most of their words, so the distinct words of a bucket stay fewer than those of a block at every size.
-    runs = word_ids(blocks, tokenizer, buckets=blocks.count() // BLOCKS_A_BUCKET + 1)
+    count = blocks.count()
+    runs = word_ids(blocks, tokenizer, min(count // BLOCKS_A_BUCKET + 1, MOST_BUCKETS), count // BLOCKS_A_GROUP + 1)
     found = runs.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("first", "lengths", "ids"))).alias("found"))
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

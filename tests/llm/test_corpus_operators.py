@@ -151,6 +151,20 @@ def test_words_return_to_their_blocks(docs):
         assert sum(map(len, lengths)) == len(set(bpe._unsqueeze_words(block.words)))
 
 
+def test_runs_grow_with_the_blocks_alone(docs, monkeypatch):
+    text = bpe.read_tokenizer()
+    library = Tokenizer.from_str(text)
+    monkeypatch.setattr(bpe, "BLOCKS_A_GROUP", 2)
+    monkeypatch.setattr(bpe, "MOST_BUCKETS", 2)
+    docs = docs.withColumn("copy", docs.text).repartition(9)
+    blocks = saved(bpe.text_blocks(docs), "blocks")
+    assert blocks.count() > 4
+    for row in bpe.encode_texts(docs, text).collect():
+        assert row.tokens == library.encode(row.copy or "", add_special_tokens=False).ids
+    runs = bpe.word_ids(blocks, text, buckets=2, groups=3).groupBy("block").count()
+    assert runs.where("count > 2").isEmpty()
+
+
 def test_codes_give_any_token():
     ids = np.r_[np.random.default_rng(1).integers(0, 1 << 32, 3000), 0, 255, 256, 65536]
     codes = token_files.Codes(token_files.pack(ids))
