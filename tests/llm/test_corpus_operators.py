@@ -229,9 +229,19 @@ def test_shards_are_balanced_and_gapless(spark, docs, empty):
     assert sharding.shard_records(empty, 3).count() == 0
 
 
+def test_later_runs_edit_the_stored_map(spark, tmp_folder):
+    docs, path = spark.range(3000).selectExpr("id doc_id", "repeat('a', 50) text"), f"{tmp_folder}/map"
+    runs = [{r.doc_id: (r.shard, r.map_version) for r in sharding.shard_records(docs, shards, 256, path).collect()} for shards in (4, 4, 5)]
+    assert [{version for _, version in run.values()} for run in runs] == [{1}, {2}, {3}]
+    moved = [sum(a[i][0] != b[i][0] for i in a) for a, b in zip(runs, runs[1:])]
+    assert moved[0] < 60 and 500 < moved[1] < 1000  # a fifth goes to the new shard
+    assert sharding.stored_map(spark, path).groupBy("version").count().count() == 4
+
+
 def test_rebalancing_moves_slots_only_where_needed(spark):
     weights = spark.range(64).selectExpr("cast(id as int) virtual_slot", "100L bytes")
-    slots = sharding.rebalance(sharding.first_map(spark, 4, 64), weights, 5)
+    first = sharding.first_map(spark, 4, 64)
+    slots = first.union(sharding.rebalanced(first, weights, 5))
     old, new = ({r.virtual_slot: r.shard for r in slots.where(f"version = {v}").collect()} for v in (0, 1))
     assert {new[s] for s in new if new[s] != old[s]} == {4} and 12 <= sum(new[s] == 4 for s in new) <= 16
 
