@@ -143,6 +143,20 @@ def test_encoding_and_decoding_equal_the_library(docs, empty):
     assert len(rows) == len(TEXTS) and bpe.encode_texts(empty, text).count() == 0
 
 
+def test_a_full_word_table_keeps_the_words_that_come_again(monkeypatch):
+    tokenizer = bpe.read_tokenizer()
+    table, library = bpe.WordTable(tokenizer, limit=40), Tokenizer.from_str(tokenizer)
+    learn, learned = table._learn, []
+    monkeypatch.setattr(table, "_learn", lambda words: learned.extend(words) or learn(words))
+    for i in range(9):
+        words = ["again", "Tail,", *[f"word{i}x{j}" for j in range(20)]]
+        ids, lengths = table.look_up(words)
+        want = [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+        assert ids.tolist() == list(itertools.chain(*want)) and lengths.tolist() == list(map(len, want))
+        assert len(table.rows) <= 40 + len(words)
+    assert learned.count("again") == learned.count("Tail,") == 1
+
+
 def test_words_return_to_their_blocks(docs):
     blocks = saved(bpe.text_blocks(docs), "blocks")
     runs = bpe.word_ids(blocks, bpe.read_tokenizer(), buckets=5).collect()
