@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import brute as B
 from kassa.plans import messages, order_watch
 from kassa.sources import read_topic_files
+from kassa.streaming import slices
 from kassa.streaming.silences import merge_times
 
 
@@ -123,6 +124,16 @@ def test_each_followup_is_written_once_across_restarts(spark, small, tmp_folder)
     assert got and got <= Counter(expected_followups(B.read(f"{small}/order_topic.parquet")))
 
 
+def test_orders_share_their_state(spark, small, tmp_folder, monkeypatch):
+    monkeypatch.setattr(slices, "SLICES", 3)
+    for _ in parts(spark, small, f"{tmp_folder}/topic", 2):
+        orders = order_watch.priced_orders(read_topic_files(spark, f"{tmp_folder}/topic"))
+        query = order_watch.start_price_followup(orders, f"{tmp_folder}/log", f"{tmp_folder}/checkpoint")
+        assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 3
+    got = followups(spark.read.parquet(f"{tmp_folder}/log"))
+    assert got and got <= Counter(expected_followups(B.read(f"{small}/order_topic.parquet")))
+
+
 def test_spells_are_the_same_in_any_order():
     times = np.random.default_rng(2).integers(0, 400, 60)
     whole = merge_times([], *np.unique(times, return_counts=True), 9)
