@@ -93,6 +93,16 @@ def test_each_alert_is_written_once_across_restarts(spark, small, tmp_folder):
     assert len(got) > 0.7 * len(expected)  # the rest can still be ended by late messages
 
 
+def test_customers_share_their_state(spark, small, tmp_folder, monkeypatch):
+    monkeypatch.setattr(slices, "SLICES", 3)
+    for _ in parts(spark, small, f"{tmp_folder}/topic", 2):
+        events = order_watch.order_events(read_topic_files(spark, f"{tmp_folder}/topic"))
+        query = order_watch.start_inactivity_alerts(events, f"{tmp_folder}/log", f"{tmp_folder}/checkpoint")
+        assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= 3
+    got = [(r.customer_key, utc(r.last_order), utc(r.alert_at), r.messages) for r in spark.read.parquet(f"{tmp_folder}/log").collect()]
+    assert got and len(got) == len(set(got)) and set(got) <= set(expected_alerts(B.read(f"{small}/order_topic.parquet")))
+
+
 def expected_followups(rows):
     orders = defaultdict(list)
     for r, order, _ in timed(rows):
